@@ -66,16 +66,19 @@ def log_columns(lines: DataFrame, *names: str) -> DataFrame:
     return with_fields.select("line_id", *[builders[n].alias(n) for n in names])
 
 
-def one_per_line(df: DataFrame, key: str = "line_id") -> DataFrame:
+def one_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``line_id``.
 
     Redelivered copies are equal in every column, and so is anything
-    derived from them, which is why callers narrow the rows to the
-    columns they need first: the shuffle on ``line_id`` then moves only
-    those columns.  ``line_id`` is a delivery offset, evenly spread, so
-    the shuffle has no hot key.
+    derived from them, so removing duplicate *rows* removes exactly the
+    copies.  Callers narrow the rows to the columns they need first: the
+    shuffle then moves only those columns.  Grouping on all columns (rather
+    than keeping the first value per ``line_id``) lets Spark use its hash
+    aggregate, which also drops copies within each task before the
+    exchange.  ``line_id`` is a delivery offset, evenly spread, so the
+    shuffle has no hot key.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def is_wellformed(n_fields_col: Column, url: Column) -> Column:

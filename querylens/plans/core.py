@@ -97,8 +97,8 @@ def require_wellformed(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per keyword occurrence: ``line_id, keyword`` (lines of three or more fields)."""
-    queries = parsed_lines(spark, folder, "query").where(F.col("query").isNotNull())
-    return keyword_occurrences(queries)
+    # A line without a third field has a null query, which has no keywords.
+    return keyword_occurrences(parsed_lines(spark, folder, "query"))
 
 
 def tokenize_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,19 @@ keyword.  Chinese text is not segmented and case is kept.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 # The five delimiter characters: space, tab, line feed, carriage return, form feed.
 KEYWORD_PATTERN = r"[^ \t\n\r\f]+"
 
 # After NFKC folding, any Unicode white space separates keywords.
-FOLDED_KEYWORD_PATTERN = r"[^\s\p{Z}\x{85}\x{200B}\x{FEFF}]+"
+FOLDED_KEYWORD_PATTERN = r"[^\p{IsWhite_Space}]+"
 
 
 def keywords(query: Column) -> Column:
@@ -28,12 +33,34 @@ def keywords(query: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def _nfkc_batch(text: pd.Series) -> pd.Series:
+    """Unicode NFKC normalisation of one Arrow batch of strings."""
+    return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else s)
+
+
+@functools.cache
+def _nfkc_udf():
+    # Built on first use: a pandas UDF needs a running Spark context.
+    return pandas_udf(_nfkc_batch, "string")
+
+
+def nfkc(text: Column) -> Column:
+    """Unicode NFKC normalisation of a string column.
+
+    Spark has no built-in Unicode normalisation, so this one step runs in
+    Python, a whole Arrow batch per call; splitting and lower-casing stay
+    in the JVM.
+    """
+    return _nfkc_udf()(text)
+
+
 def folded_keywords(query: Column) -> Column:
     """Keywords after Unicode NFKC normalisation and lower-casing.
 
     NFKC maps width variants (full-width Latin, ideographic space) to
-    their plain forms, so ``ＡＢＣ`` and ``abc`` become one keyword.
+    their plain forms, so ``ＡＢＣ`` and ``abc`` become one keyword, and
+    any Unicode white space then separates keywords.
     """
-    folded = F.lower(F.call_function("normalize", query, F.lit("NFKC")))
-    found = F.regexp_extract_all(folded, F.lit("(?U)" + FOLDED_KEYWORD_PATTERN), 0)
+    folded = F.lower(nfkc(query))
+    found = F.regexp_extract_all(folded, F.lit(FOLDED_KEYWORD_PATTERN), 0)
     return F.coalesce(found, F.array().cast("array<string>"))

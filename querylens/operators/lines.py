@@ -103,16 +103,17 @@ def drop_short_lines(df: DataFrame, min_fields: int = 3, name: str = "short_line
     return observed.where(F.col("n_fields") >= min_fields), observation
 
 
-def require_wellformed_lines(df: DataFrame) -> DataFrame:
+def require_wellformed_lines(df: DataFrame, label: str = "line_id") -> DataFrame:
     """Pass every row through, or fail the query on a malformed line.
 
-    ``df`` needs ``line_id``, ``n_fields`` and ``url``.  The check sits in
-    a filter, so it runs even when the caller only counts rows.
+    ``df`` needs ``n_fields``, ``url`` and the ``label`` column that names
+    a line in the error.  The check sits in a filter, so it runs even when
+    the caller only counts rows.
     """
     ok = is_wellformed(F.col("n_fields"), F.col("url"))
     message = F.concat(
         F.lit("malformed log line "),
-        F.col("line_id").cast("string"),
+        F.col(label).cast("string"),
         F.lit(": "),
         F.when(F.col("n_fields") < 6, F.lit("fewer than six fields")).otherwise(F.lit("empty url")),
     )

@@ -35,3 +35,39 @@ CASES = [
 def test_matches_sql(spark, folder, name, query, sql):
     path = data_folder(folder)
     assert_same_rows(query(spark, path), path, sql)
+
+
+SINKS = [
+    ("sink_count_table", "SINK_COUNT_TABLE_SQL"),
+    ("sink_keyword_report", "SINK_KEYWORD_REPORT_SQL"),
+    ("sink_url_report", "SINK_URL_REPORT_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql", SINKS, ids=[s[0] for s in SINKS])
+def test_sinks_return_written_lines(spark, name, sql):
+    from querylens.plans import sinks
+
+    path = data_folder("sf0.01")
+    assert_same_rows(getattr(sinks, name)(spark, path), path, getattr(sinks, sql))
+
+
+def test_sink_refuses_existing_folder(spark, scratch):
+    from querylens.plans import sinks
+
+    with pytest.raises(Exception):
+        sinks.sink_count_table(spark, data_folder("sf0.001"), output=scratch)
+
+
+def test_top_url_shares_fails_on_malformed_log_even_for_count(spark):
+    with pytest.raises(Exception, match="malformed log line"):
+        core.top_url_shares(spark, data_folder("sf0.001")).count()
+    with pytest.raises(Exception, match="malformed log line"):
+        core.require_wellformed(spark, data_folder("sf0.001")).count()
+
+
+def test_drop_malformed_reports_dropped_count(spark):
+    rows, observation = core.drop_malformed_with_count(spark, data_folder("sf0.01"))
+    kept = rows.count()
+    seen = observation.get
+    assert seen["lines"] - seen["dropped"] == kept and seen["dropped"] > 0

@@ -39,7 +39,7 @@ def bipartite_components(edges: DataFrame, left: str = "query", right: str = "ur
         labels = updated.select(left, "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, src: str = "src", dst: str = "dst") -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, src: str = "src", dst: str = "dst") -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``; returns ``node, rank`` (ranks sum to 1).
 
     A random surfer follows an out-edge with probability ``damping``

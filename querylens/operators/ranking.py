@@ -21,12 +21,27 @@ from querylens.sources.storage import reliable_checkpoint
 BROADCAST_ROWS = 1_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan.
+    Spark can reuse a shuffle between branches only when the optimizer
+    leaves both branches identical, and pushed-down filters or joins
+    often make them differ, so each branch would scan and shuffle the log
+    again.  A checkpoint is written once, survives the loss of executors
+    and cuts the lineage; callers materialize the narrowest aggregate
+    that all branches need.
+    """
+    return reliable_checkpoint(df)
+
+
 def top_dense(
     df: DataFrame,
     n: int,
     value: str = "cnt",
     by: Sequence[str] = (),
     rank: str | None = "rnk",
+    materialized: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` whose ``value`` is among the ``n`` highest distinct values.
 
@@ -40,9 +55,13 @@ def top_dense(
     For a global ranking the kept table has at most ``n`` rows and is
     broadcast; per group, adaptive execution broadcasts it when its
     measured size allows and otherwise splits skewed join partitions.
+    ``df`` is read twice, so it is materialized first unless the caller
+    says it already is.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
+    if not materialized:
+        df = materialize(df)
     by = list(by)
     rank_col = rank or "_rnk"
     levels = df.select(*by, value).where(F.col(value).isNotNull()).distinct()

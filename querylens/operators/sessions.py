@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from querylens.sources.storage import reliable_checkpoint
+
 
 def sessionize(
     df: DataFrame,
@@ -41,6 +43,8 @@ def sessionize(
     rows = rows.withColumn("_prev_t_in", F.lag("_t").over(in_bucket)).withColumn(
         "_prev_c_in", F.lag(carry).over(in_bucket)
     )
+    # The ordered lines feed both the bucket summary and the final pass.
+    rows = reliable_checkpoint(rows)
     internal_start = F.when(F.col("_prev_t_in").isNotNull() & ((F.col("_t") - F.col("_prev_t_in")) > gap), F.col("_t"))
 
     stats = rows.groupBy(user, "_bucket").agg(

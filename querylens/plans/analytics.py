@@ -17,10 +17,10 @@ from querylens.functions.numbers import positive_int
 from querylens.functions.percent import percent_text, share
 from querylens.functions.times import epoch_date, hour_start, lag_seconds
 from querylens.functions.urls import host_of, norm_url
-from querylens.operators.counting import count_by, keyword_occurrences, total_of, with_total
+from querylens.operators.counting import count_by, keyword_occurrences, with_total
 from querylens.operators.lines import is_wellformed
 from querylens.operators.pairs import top_pairs
-from querylens.operators.ranking import top_dense
+from querylens.operators.ranking import materialize, top_dense
 from querylens.operators.sessions import sessionize
 from querylens.plans.core import KEYWORD_TOP_N, URL_TOP_N, parsed_lines
 from querylens.plans.log_sql import PARSED_LOG_CTES
@@ -61,9 +61,9 @@ def top_urls_by_day(spark: SparkSession, folder: str, n: int = URL_TOP_N) -> Dat
     """Per event date, the ``n`` most visited URLs (ties kept) and their share of the day's well-formed lines."""
     lines = _timed(spark, folder, "n_fields", "url").where(_wellformed())
     lines = lines.withColumn("event_date", epoch_date(F.col("event_time")))
-    counts = count_by(lines, "event_date", "url")
+    counts = materialize(count_by(lines, "event_date", "url"))
     totals = counts.groupBy("event_date").agg(F.sum("cnt").alias("total"))
-    kept = top_dense(counts, n, by=["event_date"], rank=None).join(totals, "event_date")
+    kept = top_dense(counts, n, by=["event_date"], rank=None, materialized=True).join(totals, "event_date")
     pct = percent_text(share(F.col("cnt"), F.col("total")))
     return kept.select("event_date", "url", "cnt", pct.alias("pct"))
 
@@ -150,9 +150,9 @@ FROM timed GROUP BY 1"""
 def top_host_shares(spark: SparkSession, folder: str, n: int = URL_TOP_N) -> DataFrame:
     """Hosts (case-insensitive) with one of the ``n`` highest visit counts and their share of well-formed lines."""
     lines = parsed_lines(spark, folder, "n_fields", "url").where(_wellformed())
-    counts = count_by(lines.select(host_of(F.col("url")).alias("host")), "host")
+    counts = materialize(count_by(lines.select(host_of(F.col("url")).alias("host")), "host"))
     total = counts.agg(F.sum("cnt").alias("total"))
-    kept = with_total(top_dense(counts, n, rank=None), total)
+    kept = with_total(top_dense(counts, n, rank=None, materialized=True), total)
     return kept.select("host", "cnt", percent_text(share(F.col("cnt"), F.col("total"))).alias("pct"))
 
 
@@ -182,12 +182,25 @@ SELECT lower(trim(url, ' ')) AS norm_url, count(DISTINCT url)::BIGINT AS variant
 FROM parsed WHERE wellformed GROUP BY 1 HAVING count(DISTINCT url) >= 2"""
 
 
+def url_query_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed lines counted per exact (url, query) pair, materialized.
+
+    Queries repeat heavily, so this table is far smaller than the log, and
+    it carries everything the URL-keyword reports need: lines per URL and,
+    through the keywords of each query, keyword counts per URL.
+    """
+    lines = parsed_lines(spark, folder, "n_fields", "url", "query").where(_wellformed())
+    return materialize(count_by(lines, "url", "query", name="lines"))
+
+
 def top_keywords_per_url(spark: SparkSession, folder: str, n_urls: int = URL_TOP_N, n: int = 5) -> DataFrame:
     """For each top URL, the keywords with one of its ``n`` highest occurrence counts."""
-    lines = parsed_lines(spark, folder, "n_fields", "url", "query").where(_wellformed())
-    top_urls = top_dense(count_by(lines, "url"), n_urls, rank=None).select("url")
-    on_top = lines.join(top_urls, "url", "left_semi")
-    counts = count_by(keyword_occurrences(on_top, keep=("url",)), "url", "keyword")
+    pairs = url_query_lines(spark, folder)
+    url_lines = pairs.groupBy("url").agg(F.sum("lines").alias("cnt"))
+    top_urls = top_dense(url_lines, n_urls, rank=None).select("url")
+    on_top = pairs.join(top_urls, "url", "left_semi")
+    occ = on_top.select("url", "lines", F.explode(keywords(F.col("query"))).alias("keyword"))
+    counts = occ.groupBy("url", "keyword").agg(F.sum("lines").alias("cnt"))
     return top_dense(counts, n, by=["url"], rank=None).select("url", "keyword", "cnt")
 
 
@@ -204,11 +217,13 @@ SELECT url, keyword, cnt FROM (
 
 def top_urls_per_keyword(spark: SparkSession, folder: str, n_keywords: int = KEYWORD_TOP_N, n: int = 3) -> DataFrame:
     """For each hot keyword (over well-formed lines), the URLs most often visited from queries containing it."""
-    lines = parsed_lines(spark, folder, "n_fields", "url", "query").where(_wellformed())
-    occ = keyword_occurrences(lines, keep=("line_id", "url"))
-    hot = top_dense(count_by(occ, "keyword"), n_keywords, rank=None).select("keyword")
-    line_hits = occ.join(hot, "keyword", "left_semi").distinct()
-    counts = count_by(line_hits, "keyword", "url")
+    pairs = url_query_lines(spark, folder)
+    occ = pairs.select("url", "lines", F.explode(keywords(F.col("query"))).alias("keyword"))
+    keyword_totals = occ.groupBy("keyword").agg(F.sum("lines").alias("cnt"))
+    hot = top_dense(keyword_totals, n_keywords, rank=None).select("keyword")
+    # A line counts once per keyword it contains, however often the keyword repeats.
+    once = pairs.select("url", "lines", F.explode(F.array_distinct(keywords(F.col("query")))).alias("keyword"))
+    counts = once.join(hot, "keyword", "left_semi").groupBy("keyword", "url").agg(F.sum("lines").alias("cnt"))
     return top_dense(counts, n, by=["keyword"], rank=None).select("keyword", "url", "cnt")
 
 
@@ -230,7 +245,7 @@ def click_rank_distribution(spark: SparkSession, folder: str) -> DataFrame:
     ranked = lines.select(positive_int(F.col("rank_text")).alias("result_rank")).where(
         F.col("result_rank").isNotNull()
     )
-    counts = count_by(ranked, "result_rank", name="lines")
+    counts = materialize(count_by(ranked, "result_rank", name="lines"))
     total = counts.agg(F.sum("lines").alias("total"))
     return with_total(counts, total).select("result_rank", "lines", share(F.col("lines"), F.col("total")).alias("share"))
 
@@ -250,11 +265,11 @@ def top_active_users(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
     lines = parsed_lines(spark, folder, "n_fields", "user_id", "query").where(
         (F.col("n_fields") >= 2) & (F.col("user_id") != "")
     )
-    per_user = lines.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("query").alias("queries")
+    per_user = materialize(
+        lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("query").alias("queries"))
     )
     total = per_user.agg(F.sum("lines").alias("total"))
-    kept = with_total(top_dense(per_user, n, value="lines", rank=None), total)
+    kept = with_total(top_dense(per_user, n, value="lines", rank=None, materialized=True), total)
     return kept.select("user_id", "lines", share(F.col("lines"), F.col("total")).alias("share"), "queries")
 
 
@@ -288,15 +303,21 @@ def hot_keywords_without_heavy_users(
 ) -> DataFrame:
     """Hot keywords after leaving out users holding at least ``heavy_share`` of all log lines.
 
-    There are at most ``1 / heavy_share`` heavy users, so their list is
-    broadcast to every task.
+    All lines are first counted per exact (user, query) pair and that
+    table is materialized; the log total, the lines per user and the
+    keyword counts all come from it.  There are at most ``1 / heavy_share``
+    heavy users, so their list is broadcast.
     """
     lines = parsed_lines(spark, folder, "user_id", "query")
-    total = total_of(lines)
-    users = count_by(lines.where(F.col("user_id") != ""), "user_id", name="lines")
-    heavy = with_total(users, total).where(F.col("lines") >= F.lit(heavy_share) * F.col("total")).select("user_id")
-    kept = lines.join(F.broadcast(heavy), "user_id", "left_anti")
-    counts = count_by(keyword_occurrences(kept, keep=()), "keyword")
+    pairs = materialize(count_by(lines, "user_id", "query", name="lines"))
+    total = pairs.agg(F.sum("lines").alias("total"))
+    users = pairs.where(F.col("user_id") != "").groupBy("user_id").agg(F.sum("lines").alias("user_lines"))
+    heavy = users.crossJoin(F.broadcast(total)).where(
+        F.col("user_lines") >= F.lit(heavy_share) * F.col("total")
+    ).select("user_id")
+    kept = pairs.join(F.broadcast(heavy), "user_id", "left_anti")
+    occ = kept.select("lines", F.explode(keywords(F.col("query"))).alias("keyword"))
+    counts = occ.groupBy("keyword").agg(F.sum("lines").alias("cnt"))
     return top_dense(counts, n, rank=None).select("keyword", "cnt")
 
 
@@ -329,7 +350,7 @@ def query_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many keywords queries have, as a distribution over lines with a query field."""
     lines = parsed_lines(spark, folder, "n_fields", "query").where(F.col("n_fields") >= 3)
     sized = lines.select(F.size(keywords(F.col("query"))).cast("bigint").alias("n_keywords"))
-    counts = count_by(sized, "n_keywords", name="lines")
+    counts = materialize(count_by(sized, "n_keywords", name="lines"))
     total = counts.agg(F.sum("lines").alias("total"))
     return with_total(counts, total).select("n_keywords", "lines", share(F.col("lines"), F.col("total")).alias("share"))
 
@@ -364,7 +385,7 @@ def rising_keywords(spark: SparkSession, folder: str, min_count: int = 5, n: int
     per date are kept with their ties.
     """
     lines = _timed(spark, folder, "query").withColumn("event_date", epoch_date(F.col("event_time")))
-    daily = count_by(keyword_occurrences(lines, keep=("event_date",)), "event_date", "keyword")
+    daily = materialize(count_by(keyword_occurrences(lines, keep=("event_date",)), "event_date", "keyword"))
     first_day = daily.agg(F.min("event_date").alias("first_day"))
     previous = daily.select(
         F.date_add(F.col("event_date"), 1).alias("event_date"), "keyword", F.col("cnt").alias("prev")

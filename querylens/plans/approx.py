@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from querylens.operators.counting import count_by, keyword_occurrences
 from querylens.operators.lines import is_wellformed
-from querylens.operators.ranking import top_dense
+from querylens.operators.ranking import materialize, top_dense
 from querylens.plans.core import URL_TOP_N, parsed_lines
 from querylens.plans.log_sql import PARSED_LOG_CTES
 
@@ -27,7 +27,7 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     lines = parsed_lines(spark, folder, "event_date", "user_id").where(
         F.col("event_date").isNotNull() & (F.col("user_id") != "")
     )
-    per_day = lines.groupBy("event_date").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"))
+    per_day = materialize(lines.groupBy("event_date").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch")))
     days = per_day.select("event_date", F.hll_sketch_estimate("sketch").alias("users"))
     overall = per_day.agg(F.hll_union_agg("sketch").alias("sketch")).select(
         F.lit(None).cast("date").alias("event_date"), F.hll_sketch_estimate("sketch").alias("users")
@@ -64,7 +64,7 @@ def approx_heavy_keywords(spark: SparkSession, folder: str, share_at_least: floa
     the exact count, which satisfies any error bound, and at most
     ``1 / share_at_least`` keywords are reported.
     """
-    counts = count_by(keyword_occurrences(parsed_lines(spark, folder, "query"), keep=()), "keyword")
+    counts = materialize(count_by(keyword_occurrences(parsed_lines(spark, folder, "query"), keep=()), "keyword"))
     total = counts.agg(F.sum("cnt").alias("total"))
     heavy = counts.crossJoin(F.broadcast(total)).where(F.col("cnt") >= F.lit(share_at_least) * F.col("total"))
     return heavy.select("keyword", F.col("cnt").alias("est_cnt"))
@@ -91,10 +91,10 @@ def sampled_url_shares(
     """Top URL shares estimated from a ``fraction`` sample of well-formed lines, ties kept."""
     lines = parsed_lines(spark, folder, "n_fields", "url").where(is_wellformed(F.col("n_fields"), F.col("url")))
     sample = hash_sample(lines, fraction, seed)
-    counts = count_by(sample, "url")
+    counts = materialize(count_by(sample, "url"))
     size = counts.agg(F.sum("cnt").alias("n"))
     shares = counts.crossJoin(F.broadcast(size)).select(
         "url", (F.col("cnt").cast("double") / F.col("n").cast("double")).alias("share_est")
     )
-    return top_dense(shares, n, value="share_est", rank=None).select("url", "share_est")
+    return top_dense(shares, n, value="share_est", rank=None, materialized=True).select("url", "share_est")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from querylens.functions.percent import percent_text, share
 from querylens.operators.counting import count_by, keyword_occurrences, sum_counts, total_of, with_total
 from querylens.operators.lines import drop_short_lines, is_wellformed, log_columns, one_per_line, require_wellformed_lines
-from querylens.operators.ranking import top_dense, with_position
+from querylens.operators.ranking import materialize, top_dense, with_position
 from querylens.plans.log_sql import PARSED_LOG_CTES
 from querylens.sources.log_table import log_lines, table_path
 
@@ -212,7 +212,7 @@ def broadcast_total(spark: SparkSession, folder: str, total: int | None = None)
     The total is the sum of the counts, computed from the same shuffle
     output as the counts themselves, so the log is scanned once.
     """
-    counts = url_counts(spark, folder)
+    counts = materialize(url_counts(spark, folder))
     grand = sum_counts(counts) if total is None else total
     return with_total(counts, grand).select("cnt", "url", "total")
 
@@ -250,8 +250,8 @@ def top_url_shares_of(lines: DataFrame, n: int = URL_TOP_N) -> DataFrame:
     equals the number of lines without a second scan.
     """
     checked = require_wellformed_lines(lines)
-    counts = count_by(checked, "url")
-    kept = top_dense(counts, n, rank=None)
+    counts = materialize(count_by(checked, "url"))
+    kept = top_dense(counts, n, rank=None, materialized=True)
     shares = with_total(kept, sum_counts(counts))
     return shares.select("cnt", "url", percent_text(share(F.col("cnt"), F.col("total"))).alias("pct"))
 

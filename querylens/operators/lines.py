@@ -12,24 +12,21 @@ from querylens.functions.times import epoch_date, event_time
 FIELDS = "_fields"
 
 
-def _builders() -> dict[str, Column]:
+def _builder(name: str) -> Column:
+    """The expression for one derived log column, built only when asked for."""
     f = F.col(FIELDS)
-    time = event_time(field(f, 1))
-    return {
-        "line": F.col("line"),
-        "file_name": F.col("file_name"),
-        "received_at": F.col("received_at"),
-        "fields": f,
-        "n_fields": n_fields(f),
-        "time_text": field(f, 1),
-        "event_time": time,
-        "event_date": epoch_date(time),
-        "user_id": field(f, 2),
-        "query": field(f, 3),
-        "rank_text": field(f, 4),
-        "click_text": field(f, 5),
-        "url": field(f, 6),
-    }
+    if name in ("line", "file_name", "received_at"):
+        return F.col(name)
+    if name == "fields":
+        return f
+    if name == "n_fields":
+        return n_fields(f)
+    if name == "event_time":
+        return event_time(field(f, 1))
+    if name == "event_date":
+        return epoch_date(event_time(field(f, 1)))
+    positions = {"time_text": 1, "user_id": 2, "query": 3, "rank_text": 4, "click_text": 5, "url": 6}
+    return field(f, positions[name])
 
 
 LOG_COLUMNS = (
@@ -61,9 +58,9 @@ def log_columns(lines: DataFrame, *names: str) -> DataFrame:
     unknown = set(names) - set(LOG_COLUMNS)
     if unknown:
         raise ValueError(f"unknown log columns: {sorted(unknown)}")
-    builders = _builders()
-    with_fields = lines.withColumn(FIELDS, tab_fields(F.col("line")))
-    return with_fields.select("line_id", *[builders[n].alias(n) for n in names])
+    carried = [c for c in ("line", "file_name", "received_at") if c in names]
+    with_fields = lines.select("line_id", *carried, tab_fields(F.col("line")).alias(FIELDS))
+    return with_fields.select("line_id", *[_builder(n).alias(n) for n in names])
 
 
 def one_per_line(df: DataFrame) -> DataFrame:

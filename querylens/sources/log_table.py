@@ -26,9 +26,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Columns of the delivery table; giving the schema skips inferring it from the files.
+DELIVERY_SCHEMA = "line_id bigint, file_name string, received_at timestamp, line string"
+
+
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """All deliveries, as stored: ``line_id, file_name, received_at, line``."""
-    return spark.read.parquet(path).select("line_id", "file_name", "received_at", "line")
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
 
 def base_name(file_name: Column) -> Column:
@@ -58,7 +62,9 @@ def clean_line(line: Column) -> Column:
 
 def visible_rows(deliveries: DataFrame) -> DataFrame:
     """Deliveries outside hidden files, with the line cleaned."""
-    return deliveries.where(~hidden_file(F.col("file_name"))).withColumn("line", clean_line(F.col("line")))
+    return deliveries.where(~hidden_file(F.col("file_name"))).select(
+        "line_id", "file_name", "received_at", clean_line(F.col("line")).alias("line")
+    )
 
 
 def log_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -35,9 +35,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The rows are written once as a Parquet table under the checkpoint
+    folder and read back, which takes one job (an RDD checkpoint computes
+    its input a second time to write it) and gives later steps a columnar
+    source with column pruning, filter pushdown and exact size statistics.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -10,7 +10,6 @@ keyword.  Chinese text is not segmented and case is kept.
 from __future__ import annotations
 
 import functools
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,15 +32,17 @@ def keywords(query: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def _nfkc_batch(text: pd.Series) -> pd.Series:
-    """Unicode NFKC normalisation of one Arrow batch of strings."""
-    return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else s)
-
-
 @functools.cache
 def _nfkc_udf():
-    # Built on first use: a pandas UDF needs a running Spark context.
-    return pandas_udf(_nfkc_batch, "string")
+    # Built on first use, since a pandas UDF needs a running Spark context.
+    # The batch function is defined here so that it travels to the Python
+    # workers by value: they need nothing from this package.
+    def nfkc_batch(text: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else s)
+
+    return pandas_udf(nfkc_batch, "string")
 
 
 def nfkc(text: Column) -> Column:

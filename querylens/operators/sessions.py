@@ -3,7 +3,7 @@ lines exceeds a limit.
 
 A plain window partitioned by user would put all lines of one user in one
 task, and a robot can produce a large share of the log.  Instead each
-user's timeline is cut into fixed time buckets (an hour by default).
+user's timeline is cut into fixed time buckets (15 minutes by default).
 Lines are ordered inside their (user, bucket) partition; what a bucket
 needs from the past, the previous line's time and query and the start of
 the session still open, comes from a small per-(user, bucket) summary
@@ -22,7 +22,7 @@ from querylens.sources.storage import reliable_checkpoint
 def sessionize(
     df: DataFrame,
     gap_seconds: int = 1800,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 900,
     user: str = "user_id",
     time: str = "event_time",
     tiebreak: str = "line_id",

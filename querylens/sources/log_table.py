@@ -67,9 +67,25 @@ def visible_rows(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_input(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
+    """Hash-partition a small or unsplittable input by ``line_id`` across all cores.
+
+    A Parquet row group is read by one task, so a log held in a few row
+    groups would run all per-line parsing in a few tasks.  When the scan
+    has fewer partitions than the default parallelism, the deliveries are
+    spread by ``line_id`` first; copies of a record then share a task, so
+    de-duplication needs no further shuffle.  A large log, read in many
+    splits, is left as it is.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() < parallelism:
+        return deliveries.repartition(parallelism, "line_id")
+    return deliveries
+
+
 def log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The log's lines with redelivered copies still present.
 
     Columns ``line_id, file_name, received_at, line``.
     """
-    return visible_rows(read_log_table(spark, path))
+    return visible_rows(spread_small_input(spark, read_log_table(spark, path)))

@@ -159,3 +159,17 @@ def test_count_table_accepts_sign_large_and_extra_field(spark, scratch):
     write_lines(scratch, "part-00000", ["+7\tk", "3000000000\tk", "7\tk\textra", '5\t"a b', "2\t x "])
     got = sorted(tuple(r) for r in read_count_table(spark, scratch).collect())
     assert got == sorted([(7, "k"), (3000000000, "k"), (7, "k"), (5, '"a b'), (2, " x ")])
+
+
+def test_positions_are_exact_when_every_count_ties(spark):
+    # Made-up keywords, all with the same count, spread over many partitions.
+    rows = [(1, f"kw{i:05d}") for i in range(5000)] + [(7, "top"), (3, "mid")]
+    df = spark.createDataFrame(rows, "cnt bigint, keyword string").repartition(13)
+    from querylens.operators.ranking import with_position
+
+    got = with_position(df, [F.col("cnt").desc(), F.col("keyword").asc()]).orderBy("pos").collect()
+    assert [r.pos for r in got] == list(range(1, 5003))
+    assert [r.keyword for r in got[:3]] == ["top", "mid", "kw00000"]
+    assert got[-1].keyword == "kw04999"
+    assert top_dense(df, 1, rank=None).count() == 1
+    assert top_dense(df, 3, rank=None).count() == 5002

@@ -197,6 +197,12 @@ def find_near_copies(docs: DataFrame, run: int = 5) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, run: int = 5) -> DataFrame:
+    """One document of each group of near copies, with all its columns."""
+    gone = find_near_copies(docs, run).where("doc_id IS NOT NULL AND NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents, on runs of two words."""
     return find_near_copies(read_documents(spark, folder).select("doc_id", "text"), run=2)

@@ -195,17 +195,38 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every row of ``docs``, learning from ``labels`` (``doc_id, quality``): ``doc_id, held_out, score, predicted``."""
-    statistics = reliable_checkpoint(document_statistics(docs))
+def learn_quality(statistics: DataFrame, labels: DataFrame) -> Model:
+    """Fit a model on the ``statistics`` of documents that have a label, leaving out those held out."""
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("label"))
     fold = (F.crc32(F.concat(F.lit("fold "), F.col("doc_id").cast("string"))) % 2).cast("int").alias("fold")
     labelled = statistics.where(~held_out(F.col("doc_id"))).join(known, F.col("doc_id") == F.col("_id"))
-    model = fit_quality(reliable_checkpoint(labelled.select("statistics", "label", fold)))
-    scored = score_quality(statistics, model)
+    return fit_quality(reliable_checkpoint(labelled.select("statistics", "label", fold)))
+
+
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every row of ``docs``, learning from ``labels`` (``doc_id, quality``): ``doc_id, held_out, score, predicted``."""
+    statistics = reliable_checkpoint(document_statistics(docs))
+    scored = score_quality(statistics, learn_quality(statistics, labels))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the classifier accepts, with all their columns.
+
+    Texts are scored where they are read: a second look at them costs less than
+    sending them to a join with their scores.
+    """
+    model = learn_quality(reliable_checkpoint(document_statistics(docs)), labels)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        scores = [model.score(text_statistics(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])) for a, b in passes(offsets)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) >= ACCEPT)
+
+    return docs.where(good(F.col("text").cast("string")))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document: ``doc_id, held_out, score, predicted``."""
     return classify(read_documents(spark, folder), read_labels(spark, folder))

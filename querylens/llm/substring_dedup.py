@@ -161,6 +161,15 @@ def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     return blocks.groupBy("block").cogroup(confirmed.groupBy("block")).applyInArrow(remove, f"{schema}, n_words bigint, n_removed bigint")
 
 
+def cut_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` without repeated passages; a column ``n_chars`` follows the changed texts."""
+    found = find_repeats(docs, length)
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return found.select(docs.columns)
+
+
 def _bits(packed: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=n)
 

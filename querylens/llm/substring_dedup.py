@@ -76,7 +76,8 @@ def _slab_bounds_of_cells(cells: np.ndarray, n: int) -> np.ndarray:
 def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and with ``n_words`` and ``n_removed``.
 
-    Needs the columns ``doc_id`` (an integer) and ``text``; others are passed on.
+    Needs the columns ``doc_id`` (an integer) and ``text``; others are passed on, but
+    for a column ``block``, ``n_words`` or ``n_removed``, which is left out.
     A changed text has its words joined by single spaces, any other is as it was.
     """
     n = partitions(docs.sparkSession)
@@ -162,12 +163,15 @@ def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without repeated passages; a column ``n_chars`` follows the changed texts."""
-    found = find_repeats(docs, length)
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+    """``docs`` without repeated passages, in the same columns; ``n_chars``, if there, follows the changed texts."""
+    names = docs.columns
+    apart = docs.toDF(*(c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(names)))  # no name clashes with those of the search
+    found = find_repeats(apart, length)
+    columns = {name: F.col(c) for name, c in zip(names, apart.columns)}
+    if "n_chars" in columns:
+        changed = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, changed).otherwise(columns["n_chars"])
+    return found.select(*(c.alias(name) for name, c in columns.items()))
 
 
 def _bits(packed: bytes, n: int) -> np.ndarray:

@@ -21,12 +21,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from querylens.llm.tables import read_documents, tokenizer_file
+from querylens.llm.words import slices
 
 #: How texts are split before merges apply; the ranks were made for this pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -65,10 +66,10 @@ def encode_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", tex
     """``id, n_tokens, ids`` for each row of ``docs``; ``ranks`` is a path that every executor can open."""
 
     def encode(batches):
-        for batch in batches:
-            ids = [encode_text(text or "", ranks) for text in batch.column(1).to_pylist()]
+        for rows in slices(batches, "text"):
+            ids = [encode_text(text or "", ranks) for text in rows.column(1).to_pylist()]
             sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(encode, f"id {rows.schema[0].dataType.simpleString()}, n_tokens bigint, ids binary").withColumnRenamed("id", id_column)
@@ -77,12 +78,14 @@ def encode_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", tex
 def decode_documents(encoded: DataFrame, ranks: str, ids_column: str = "ids") -> DataFrame:
     """``encoded`` with the texts' bytes in a further column ``decoded``."""
 
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
+    def decode(batches):
         encoding = load_ranks(ranks)
-        return column.map(lambda ids: encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()))
+        for rows in slices(batches, ids_column):
+            texts = [encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()) for ids in rows.column(ids_column).to_pylist()]
+            yield rows.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.withColumn("decoded", decode(F.col(ids_column)))
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:

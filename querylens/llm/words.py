@@ -11,7 +11,7 @@ independent 64-bit fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -74,6 +74,14 @@ def passes(offsets: np.ndarray, limit: int = PASS_BYTES) -> Iterator[tuple[int,
         begin = end
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``PASS_BYTES`` of a string or binary column each."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        for a, b in passes(offsets):
+            yield batch.slice(a, b - a)
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` folds A-Z first."""
     data = _LOWER[data] if lower else data

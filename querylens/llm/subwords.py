@@ -20,7 +20,7 @@ import pyarrow as pa
 from querylens.llm.words import passes, text_bytes
 
 #: Bytes of text whose distinct parts are encoded together.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 #: Encoded parts that a worker remembers; it starts afresh beyond that.
 REMEMBERED = 600_000
 
@@ -66,10 +66,15 @@ class Encoder:
         parts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data)))
         coded = parts.dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
-        which = coded.indices.to_numpy().tolist()
-        first = np.searchsorted(at, offsets).tolist()
-        for a, b in zip(first, first[1:]):
-            yield b"".join([ids[i] for i in which[a:b]])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = coded.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[which] - ends + counts  # from a token's place in the texts to that in `ids`
+        tokens = np.frombuffer(b"".join(ids), np.uint32)[np.arange(counts.sum()) + np.repeat(shift, counts)]
+        bounds = np.r_[0, ends][np.searchsorted(at, offsets)].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield tokens[a:b].tobytes()
 
 
 @lru_cache(maxsize=2)

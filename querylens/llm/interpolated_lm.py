@@ -35,6 +35,9 @@ BUCKETS = 48
 #: Rounds of expectation-maximisation.
 ROUNDS = 60
 
+#: Counted cells of a block or group of blocks, packed, and groups in which blocks' cells are added up first.
+CELLS, CELL_GROUPS = "part int, cells binary, counts binary, distinct bigint", 64
+
 _END = np.uint64(0x5EEDC0DE5EEDC0DF)
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
@@ -86,6 +89,19 @@ def _step(estimate: np.ndarray) -> np.ndarray:
         return np.minimum(np.rint(-STEPS * np.log10(np.maximum(estimate, 0))), LOWEST).astype(np.int64)
 
 
+def _counted(part: int, cells: np.ndarray, counts: np.ndarray, distinct: int) -> pa.Table:
+    """Counted cells as one row."""
+    columns = [pa.array([part], pa.int32()), pa.array([cells.tobytes()], pa.binary()), pa.array([counts.tobytes()], pa.binary()), pa.array([distinct], pa.int64())]
+    return pa.table(columns, ["part", "cells", "counts", "distinct"])
+
+
+def _all_cells(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all rows and their sums."""
+    cells, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("cells", "counts"))
+    distinct, inverse = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+
+
 def fit_weights(cells: np.ndarray, counts: np.ndarray, equal_share: float) -> np.ndarray:
     """Mixture weights (pair, word, equal share) per bucket, from counted cells of rounded estimates."""
     levels = np.r_[10.0 ** (-np.arange(LOWEST) / STEPS), 0.0]
@@ -139,10 +155,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def delete(table: pa.Table, replies: pa.Table) -> pa.Table:
         """Predict each training token without its own document; count the rounded estimates."""
-        learned = table.filter(table["training"]) if len(table) else table
-        schema = pa.schema([("cell", pa.int64()), ("n", pa.int64()), ("distinct", pa.int64())])
-        if not len(learned):
-            return schema.empty_table()
+        if not len(table) or not len(table.filter(table["training"])):
+            return _counted(0, np.zeros(0, np.int64), np.zeros(0, np.int64), 0).slice(0, 0)
         tokens = _Tokens(table)
         word, pair, total, distinct = _counts(tokens, replies)
         at = np.flatnonzero(tokens.training[tokens.text])
@@ -155,10 +169,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         follows = (pair[both] - _same_in_text(text, both, len(pair))) / np.maximum(seen, 1)
         occurs = (word[kind] - own_word) / np.maximum(total - own, 1)
         cells, counts = np.unique((_bucket(seen) * (LOWEST + 1) + _step(follows)) * (LOWEST + 1) + _step(occurs), return_counts=True)
-        return pa.table([pa.array(cells), pa.array(counts), pa.array(np.full(len(cells), distinct))], schema=schema)
+        return _counted(table["block"][0].as_py() % CELL_GROUPS, cells, counts, distinct)
+
+    def add(table: pa.Table) -> pa.Table:
+        return _counted(0, *_all_cells(table), table["distinct"][0].as_py())
 
     def fit(table: pa.Table) -> pa.Table:
-        weights = fit_weights(table["cell"].to_numpy(), table["n"].to_numpy().astype(float), 1 / (table["distinct"][0].as_py() + 1))
+        cells, counts = _all_cells(table)
+        weights = fit_weights(cells, counts.astype(float), 1 / (table["distinct"][0].as_py() + 1))
         return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -177,9 +195,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     answers = blocks.groupBy("block").applyInArrow(count, MESSAGE).groupBy("slab").applyInArrow(total, MESSAGE)
-    deleted = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(delete, "cell bigint, n bigint, distinct bigint")
-    cells = deleted.groupBy("cell").agg(F.sum("n").alias("n"), F.max("distinct").alias("distinct"))  # bounded by the steps
-    weights = cells.groupBy(F.lit(0).alias("all")).applyInArrow(fit, "weights binary")
+    deleted = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(delete, CELLS)
+    weights = deleted.groupBy("part").applyInArrow(add, CELLS).groupBy("part").applyInArrow(fit, "weights binary")  # one row per group
     weighted = answers.join(F.broadcast(weights.agg(F.first("weights").alias("weights"))))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -20,8 +20,6 @@ from querylens.sources.storage import reliable_checkpoint
 
 # Start from the line frequency of about the this-many-th most frequent keyword.
 START_RANK = 1000
-# Broadcast the frequent-keyword list when it has at most this many entries.
-BROADCAST_KEYWORDS = 200_000
 
 
 def _pairs_from(line_keywords: DataFrame) -> DataFrame:
@@ -53,9 +51,7 @@ def top_pairs(line_keywords: DataFrame, n: int = 30) -> DataFrame:
     threshold = max(1, int(start or 1))
     while True:
         frequent = line_freq.where(F.col("lines") >= threshold).select("keyword")
-        n_frequent = frequent.count()
-        hint = F.broadcast(frequent) if n_frequent <= BROADCAST_KEYWORDS else frequent
-        candidates = distinct_lk.join(hint, "keyword", "left_semi")
+        candidates = distinct_lk.join(frequent, "keyword", "left_semi")
         counts = _pairs_from(candidates).groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt"))
         reached = counts.where(F.col("cnt") >= threshold)
         enough = reached.select("cnt").distinct().limit(n).count() >= n

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from querylens.sources.storage import reliable_checkpoint
 
-# A ranked-values table of at most this many rows is broadcast outright.
-BROADCAST_ROWS = 1_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
@@ -52,9 +49,8 @@ def top_dense(
     Plan: distinct (group, value) pairs, a dense rank over those pairs
     (Spark cuts each partition to its own top ``n`` before the exchange
     when ``n`` is small), then a join of the rows back to the kept pairs.
-    For a global ranking the kept table has at most ``n`` rows and is
-    broadcast; per group, adaptive execution broadcasts it when its
-    measured size allows and otherwise splits skewed join partitions.
+    Adaptive execution broadcasts the kept table when its measured size
+    allows and otherwise splits skewed join partitions.
     ``df`` is read twice, so it is materialized first unless the caller
     says it already is.
     """
@@ -68,8 +64,6 @@ def top_dense(
     order = Window.orderBy(F.col(value).desc())
     window = Window.partitionBy(*by).orderBy(F.col(value).desc()) if by else order
     kept = levels.withColumn(rank_col, F.dense_rank().over(window).cast("bigint")).where(F.col(rank_col) <= n)
-    if not by and n <= BROADCAST_ROWS:
-        kept = F.broadcast(kept)
     out = df.join(kept, on=[*by, value], how="inner")
     return out if rank else out.drop(rank_col)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, then ASCII digits, nothing else (no spaces, no letters).
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+# An optional sign, then ASCII digits, nothing else (no spaces, no letters, no line end).
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+DIGITS = r"\A[0-9]+\z"
 
 
 def parse_long_strict(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from querylens.functions.fields import TAB, field, tab_fields
 from querylens.functions.numbers import parse_long_strict
-from querylens.sources.log_table import clean_line
+from querylens.sources.log_table import clean_line, hidden_file
 from querylens.sources.storage import commit_folder, staging_path
 
 
@@ -26,7 +26,8 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     Nested date folders are read too (``recursiveFileLookup``).
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return raw.select(clean_line(F.col("value")).alias("line"))
+    visible = raw.where(~hidden_file(F.col("_metadata.file_name")))  # Spark itself reads names like _x=1.log
+    return visible.select(clean_line(F.col("value")).alias("line"))
 
 
 def write_text_lines(df: DataFrame, path: str) -> None:

@@ -7,13 +7,16 @@ order of its own and stops as soon as no slot can change, which takes about one
 step per element for usual texts and gives less varying estimates than independent
 hash functions.
 
-Signatures are cut into bands, and texts that agree in a band are compared.  With
+Signatures are cut into bands, and texts that agree in a band are candidates.  With
 40 bands of 6 slots, a pair at the threshold of 0.8 is missed once in 200,000
-times.  Texts with equal sets are one node from the start.  In each group of a band,
-every text is first compared with a single other one, on full sets; union-find
-joins those that are linked.  Only where a group then still falls apart are its
-parts compared with each other.  A large group of near copies therefore costs as
-many comparisons as it has members, and no link is lost.
+times.  Texts with equal sets are one node from the start.  Every group of a band has
+a hub, the member that agrees with most others, and each text is first compared with
+one hub, on full sets; union-find joins those that are linked.  Where a group then
+still falls apart, its members are described by how they differ from the hub.  A text
+that isn't linked with the hub can only be linked with another if it shares about half
+of that one's differences, so only texts with a difference in common are compared.
+A large group of near copies therefore costs about as many comparisons as it has
+members, and no link is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case.
 A text with fewer words than a run has them all as its only element.  A text
@@ -28,7 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from querylens.llm.blocks import expand, squeeze
 from querylens.llm.tables import read_documents
@@ -148,6 +151,29 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([check(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
+@F.pandas_udf(StructType().add("linked", BooleanType()).add("changes", ArrayType(IntegerType())).add("marks", IntegerType()))
+def differences(text: pd.Series, hub: pd.Series, wanted: pd.Series) -> pd.DataFrame:
+    """Whether a set is similar to its hub's, and where ``wanted`` the elements that only one of both has.
+
+    Those that the hub lacks come first.  Let x be a set that is not similar to the
+    hub, and y one that is similar to x.  The sizes of x, y, their intersection and
+    their differences from the hub then imply that x has more than
+    ``(|y's changes| + q * (|hub| - |y|)) / 2`` of y's changes, where
+    ``q = (100 - SIMILARITY) / (100 + SIMILARITY)``.  All but that many of y's changes
+    are its ``marks``: x has at least one of them, whichever are chosen.
+    Elements are cut to 32 bits, which can add candidates but loses none.
+    """
+    rows = []
+    for x, y, want in zip(text, hub, wanted):
+        x, y = expand(x, np.uint64, rising=True), expand(y, np.uint64, rising=True)
+        added, missing = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+        linked = 100 * (len(x) - len(added)) >= SIMILARITY * (len(x) + len(missing))
+        n, total = len(added) + len(missing), 100 + SIMILARITY
+        marks = n - (total * n + (100 - SIMILARITY) * (len(y) - len(x))) // (2 * total)
+        rows.append((linked, np.r_[added, missing].astype(np.uint32).view(np.int32) if want else np.zeros(0, np.int32), marks))
+    return pd.DataFrame(rows, columns=["linked", "changes", "marks"])
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar."""
     one, other = (sets.select(F.col("doc_id").alias(f"_{c}"), F.col("members").alias(f"{c}_members")) for c in "ab")
@@ -155,6 +181,12 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return reliable_checkpoint(joined.where(similar("a_members", "b_members")).select("a", "b"))
 
 
+def _with_parts(nodes: DataFrame, parts: DataFrame) -> DataFrame:
+    """``nodes`` with the component of each ``node`` as ``part``; a node without links is its own."""
+    joined = nodes.join(parts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+    return joined.select(*nodes.columns, F.coalesce("component", "node").alias("part"))
+
+
 def find_near_copies(docs: DataFrame, run: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id, text``).
 
@@ -164,30 +196,35 @@ def find_near_copies(docs: DataFrame, run: int = 5) -> DataFrame:
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = reliable_checkpoint(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
 
-    # Groups of two or more that agree in a band, each with its smallest member.
-    banded = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select(F.col("band").alias("_band"), "centre")
-    members = reliable_checkpoint(banded.join(groups, F.col("band") == F.col("_band")).select("band", "node", "size", "centre"))
+    # Groups of two or more that agree in a band, each with its hub.
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    groups = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("band", "_band")
+    grouped = reliable_checkpoint(banded.join(groups, F.col("band") == F.col("_band")).select("band", "node", "n"))
+    weights = grouped.groupBy(F.col("node").alias("_node")).agg(F.sum("n").alias("weight"))
+    weighed = grouped.join(weights, F.col("node") == F.col("_node")).select("band", "node", "n", F.struct("weight", "node").alias("rank"))
+    hubs = weighed.groupBy(F.col("band").alias("_band")).agg(F.max("rank").alias("hub"))
+    members = reliable_checkpoint(grouped.join(hubs, F.col("band") == F.col("_band")).select("band", "node", "n", "hub"))
     involved = members.select(F.col("node").alias("_node")).distinct()
     texts = _texts(docs).join(involved, F.col("doc_id") == F.col("_node"), "left_semi").dropDuplicates(["doc_id"])
     sets = reliable_checkpoint(full_sets(texts, run))
 
-    nearest = members.where("centre < node").groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b"))
+    nearest = members.where("hub.node != node").groupBy(F.col("node").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b"))
     links = _links(nearest, sets)
-    parts = connected_components(links)
-
-    # Where a group still has several parts: all members outside its largest part against the rest of the group.
-    placed = members.join(parts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    placed = reliable_checkpoint(placed.select("band", "node", "size", F.coalesce("component", "node").alias("part")))
-    sizes = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    outside = placed.join(split.select(F.col("band").alias("_band"), "largest"), F.col("band") == F.col("_band")).where("part != largest")
-    left = outside.select(F.col("band").alias("_band"), F.col("node").alias("_node"), F.col("size").alias("_size"), F.col("part").alias("_part"))
-    near = (F.col("part") != F.col("_part")) & (100 * F.least("size", "_size") >= SIMILARITY * F.greatest("size", "_size"))
-    across = placed.join(left, (F.col("band") == F.col("_band")) & near)
-    pairs = across.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
-    more = _links(pairs.join(nearest, ["a", "b"], "left_anti"), sets)
-    parts = connected_components(links.union(more))
+
+    # Where a group still has several parts: all its members against its hub, then those with a difference in common.
+    placed = reliable_checkpoint(_with_parts(members.select("band", "node", "n", F.col("hub.node").alias("hub")), connected_components(links)))
+    split = placed.groupBy(F.col("band").alias("_band")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    spokes = placed.join(split, F.col("band") == F.col("_band")).where("node != hub").groupBy("node", "hub").agg((F.max("n") > 2).alias("crowded"))
+    one, other = (sets.select(F.col("doc_id").alias(f"_{c}"), F.col("members").alias(f"{c}_members")) for c in ("node", "hub"))
+    spokes = spokes.join(one, F.col("node") == F.col("_node")).join(other, F.col("hub") == F.col("_hub"))
+    spokes = reliable_checkpoint(spokes.select("node", "hub", differences("node_members", "hub_members", "crowded").alias("found")).select("node", "hub", "found.*"))
+    links = links.union(spokes.where("linked").select("node", "hub"))
+    spokes = _with_parts(spokes, connected_components(links))
+    apart = spokes.where("NOT linked").select(F.col("hub").alias("_hub"), F.col("node").alias("a"), F.col("part").alias("_part"), F.explode("changes").alias("_change"))
+    marked = spokes.select("hub", F.col("node").alias("b"), "part", F.explode(F.slice("changes", F.lit(1), F.col("marks"))).alias("change"))
+    across = marked.join(apart, (F.col("hub") == F.col("_hub")) & (F.col("change") == F.col("_change")) & (F.col("part") != F.col("_part")))
+    pairs = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = connected_components(links.union(_links(pairs, sets)))
 
     named = classes.join(parts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
     named = named.select(*(F.col(c).alias(f"_{c}") for c in ("n_shingles", "low", "high")), F.coalesce("component", "node").alias("component_id"))

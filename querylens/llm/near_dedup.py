@@ -151,11 +151,11 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([check(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf(StructType().add("linked", BooleanType()).add("changes", ArrayType(IntegerType())).add("marks", IntegerType()))
+@F.pandas_udf(StructType().add("linked", BooleanType()).add("changes", ArrayType(IntegerType())).add("marks", IntegerType()).add("size", IntegerType()))
 def differences(text: pd.Series, hub: pd.Series, wanted: pd.Series) -> pd.DataFrame:
     """Whether a set is similar to its hub's, and where ``wanted`` the elements that only one of both has.
 
-    Those that the hub lacks come first.  Let x be a set that is not similar to the
+    Those that the hub lacks come first, each kind in one order for all texts.  Let x be a set that is not similar to the
     hub, and y one that is similar to x.  The sizes of x, y, their intersection and
     their differences from the hub then imply that x has more than
     ``(|y's changes| + q * (|hub| - |y|)) / 2`` of y's changes, where
@@ -170,8 +170,8 @@ def differences(text: pd.Series, hub: pd.Series, wanted: pd.Series) -> pd.DataFr
         linked = 100 * (len(x) - len(added)) >= SIMILARITY * (len(x) + len(missing))
         n, total = len(added) + len(missing), 100 + SIMILARITY
         marks = n - (total * n + (100 - SIMILARITY) * (len(y) - len(x))) // (2 * total)
-        rows.append((linked, np.r_[added, missing].astype(np.uint32).view(np.int32) if want else np.zeros(0, np.int32), marks))
-    return pd.DataFrame(rows, columns=["linked", "changes", "marks"])
+        rows.append((linked, np.r_[added, missing].astype(np.uint32).view(np.int32) if want else np.zeros(0, np.int32), marks, len(x)))
+    return pd.DataFrame(rows, columns=["linked", "changes", "marks", "size"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,9 +220,13 @@ def find_near_copies(docs: DataFrame, run: int = 5) -> DataFrame:
     spokes = reliable_checkpoint(spokes.select("node", "hub", differences("node_members", "hub_members", "crowded").alias("found")).select("node", "hub", "found.*"))
     links = links.union(spokes.where("linked").select("node", "hub"))
     spokes = _with_parts(spokes, connected_components(links))
-    apart = spokes.where("NOT linked").select(F.col("hub").alias("_hub"), F.col("node").alias("a"), F.col("part").alias("_part"), F.explode("changes").alias("_change"))
-    marked = spokes.select("hub", F.col("node").alias("b"), "part", F.explode(F.slice("changes", F.lit(1), F.col("marks"))).alias("change"))
-    across = marked.join(apart, (F.col("hub") == F.col("_hub")) & (F.col("change") == F.col("_change")) & (F.col("part") != F.col("_part")))
+    changed = spokes.select("hub", "node", "part", "linked", "marks", "size", F.size("changes").alias("n"), F.posexplode("changes").alias("at", "change"))
+    marked = changed.where("at < marks").select("hub", "change", "part", "size", "n", "at", F.col("node").alias("b"))
+    apart = changed.where("NOT linked").select(*(F.col(c).alias(f"_{c}") for c in ("hub", "change", "part", "size", "n", "at")), F.col("node").alias("a"))
+    # The first change in common is followed by all the others, so enough must be left for the similarity.
+    left = F.least(F.col("n") - F.col("at"), F.col("_n") - F.col("_at"))
+    enough = (100 + SIMILARITY) * (F.col("n") + F.col("_n") - 2 * left) <= (100 - SIMILARITY) * (F.col("size") + F.col("_size"))
+    across = marked.join(apart, (F.col("hub") == F.col("_hub")) & (F.col("change") == F.col("_change")) & (F.col("part") != F.col("_part")) & enough)
     pairs = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     parts = connected_components(links.union(_links(pairs, sets)))
 

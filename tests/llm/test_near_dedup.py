@@ -51,3 +51,23 @@ def test_rows_with_nulls_and_no_rows(null_docs, no_docs):
     assert len(found) == 4 and all(r.component_id == r.doc_id for r in found)
     assert near_dedup.find_near_copies(no_docs).count() == 0
     assert near_dedup.drop_near_copies(null_docs).count() == 4
+
+
+def test_large_groups_need_few_comparisons(spark, monkeypatch):
+    """Made-up copies of one text with a few to many changed words, half of them in pairs that only resemble each other."""
+    random = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(240, " ".join(base))]
+    for i in range(0, 240, 2):
+        words = list(base)
+        for at in random.choice(150, random.integers(1, 25), replace=False):
+            words[at] = f"new{random.integers(0, 10**9)}"
+        other = list(words)
+        other[random.integers(0, 150)] = f"new{i}"
+        rows += [(i, " ".join(words)), (i + 1, " ".join(other))]
+    compared, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, sets: compared.append(pairs.count()) or links(pairs, sets))
+    found = {r.doc_id: r.component_id for r in near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 2).collect()}
+    assert found == {i: part for i, (_, part) in plain.near_copies(rows, 2).items()}
+    assert len(set(found.values())) > 20
+    assert sum(compared) < 240 * 239 / 2 / 10

@@ -10,8 +10,8 @@ An index is a table of live digests and can be kept: ``update_index`` adds the
 digests of new documents to it and takes out those that are given as deleted.
 
 Null texts count as empty.  Of equal texts the smallest id stays; a null id
-stays only if no copy has one.  Rows that share an id are one document and stay
-or go together.  An empty table gives an empty result.
+stays only if no copy has one.  Rows that share both id and text stay or go
+together.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -89,8 +89,10 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    gone = find_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_gone"), F.lit(True).alias("_copy")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone")), "left_anti")
+    gone = find_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_gone"), F.col("digest").alias("_gone_digest")).distinct()
+    # Ids can be null or repeated, so only id and text together say which row is meant.
+    same = F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_digest") == F.col("_gone_digest"))
+    return docs.withColumn("_digest", text_digest(F.col("text"))).join(gone, same, "left_anti").drop("_digest")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,12 @@ def test_rows_with_nulls_and_no_rows(null_docs, no_docs):
     assert find_copies(no_docs).count() == 0 and drop_copies(no_docs).count() == 0
 
 
+def test_dropping_copies_spares_other_texts_of_the_same_id(spark):
+    rows = [(1, "a b"), (None, "a b"), (None, "only here"), (2, "c d"), (3, "c d"), (3, "also only here")]
+    left = drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {tuple(r) for r in left.collect()} == {(1, "a b"), (None, "only here"), (2, "c d"), (3, "also only here")}
+
+
 def test_index_takes_in_and_forgets_documents(docs, rows):
     keys = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     index = digest_index(keys.where("doc_id < 30"))

@@ -8,6 +8,8 @@ same result in DuckDB SQL over those tables; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from querylens.operators.ranking import materialize, top_dense, with_position
 from querylens.plans.log_sql import PARSED_LOG_CTES
 from querylens.sources.log_table import log_lines, table_path
 
+log = logging.getLogger(__name__)
+
 KEYWORD_TOP_N = 30
 URL_TOP_N = 10
 
@@ -70,10 +74,16 @@ PROJECT_URL_FIELD_SQL = PARSED_LOG_CTES + "SELECT line_id, url FROM parsed"
 def drop_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a query field (three or more fields); each short line is left out alone.
 
-    The number of dropped lines is observed while the rows stream past;
-    see ``drop_malformed_with_count`` for the count.
+    The number of dropped lines is logged.  It is only known once all lines have
+    been read, so the rows are computed here, in the same pass, and kept.
     """
-    return drop_malformed_with_count(spark, folder)[0]
+    rows, observation = drop_malformed_with_count(spark, folder)
+    rows = materialize(rows)
+    seen = observation.get
+    dropped = seen.get("dropped", 0)
+    level = logging.WARNING if dropped else logging.INFO
+    log.log(level, "%d of %d log lines dropped (fewer than three fields)", dropped, seen.get("lines", 0))
+    return rows
 
 
 def drop_malformed_with_count(spark: SparkSession, folder: str):

@@ -7,6 +7,7 @@ from conftest import data_folder
 from oracle import assert_same_rows
 
 from querylens.plans import core
+from querylens.sources.log_table import DELIVERY_SCHEMA
 
 CASES = [
     ("scan_log_lines", core.scan_log_lines, core.SCAN_LOG_LINES_SQL),
@@ -66,6 +67,15 @@ def test_top_url_shares_fails_on_malformed_log_even_for_count(spark):
         core.require_wellformed(spark, data_folder("sf0.001")).count()
 
 
+def test_drop_malformed_logs_dropped_count(spark, caplog, scratch):
+    lines = [(1, "a.log", None, "t\tu\tq"), (2, "a.log", None, "short"), (3, "a.log", None, None)]
+    for name, rows, said in (("some", lines, "2 of 3 log lines dropped"), ("none", [], "0 of 0 log lines dropped")):
+        spark.createDataFrame(rows, DELIVERY_SCHEMA).write.parquet(f"{scratch}/{name}/search_log.parquet")
+        with caplog.at_level("INFO", logger="querylens"):
+            assert core.drop_malformed_lines(spark, f"{scratch}/{name}").count() == len(rows[:1])
+        assert said in caplog.text
+
+
 def test_drop_malformed_reports_dropped_count(spark):
     rows, observation = core.drop_malformed_with_count(spark, data_folder("sf0.01"))
     kept = rows.count()

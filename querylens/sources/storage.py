@@ -70,6 +70,12 @@ def staging_path(path: str) -> str:
     return f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
 
 
+def discard_staged(spark: SparkSession, staged: str) -> None:
+    """Remove a staging folder that this run made and won't commit."""
+    fs, jpath = _fs(spark, staged)
+    fs.delete(jpath, True)
+
+
 def commit_folder(spark: SparkSession, staged: str, final: str) -> None:
     """Make the staged folder visible as ``final`` with one rename.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from querylens.functions.fields import TAB, field, tab_fields
 from querylens.functions.numbers import parse_long_strict
 from querylens.sources.log_table import clean_line, hidden_file
-from querylens.sources.storage import commit_folder, staging_path
+from querylens.sources.storage import commit_folder, discard_staged, staging_path
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +46,17 @@ def write_text_lines_atomically(df: DataFrame, path: str) -> None:
     The lines are written to a hidden staging folder beside ``path`` and
     committed with one rename.  A run stopped part-way leaves ``path``
     absent, so a rerun starts from scratch; readers never see partial
-    output because the staging folder's name starts with ``.``.
+    output because the staging folder's name starts with ``.``.  A write
+    that fails takes its staging folder with it.
     """
     spark = df.sparkSession
     staged = staging_path(path)
-    write_text_lines(df, staged)
-    commit_folder(spark, staged, path)
+    try:
+        write_text_lines(df, staged)
+        commit_folder(spark, staged, path)
+    except Exception:
+        discard_staged(spark, staged)
+        raise
 
 
 def count_line(cnt: str, key: str) -> F.Column:

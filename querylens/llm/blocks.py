@@ -27,13 +27,13 @@ def in_blocks(docs: DataFrame, n: int, key: str = "doc_id") -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n)).cast("int")).repartition(n, "block")
 
 
-def block_words(texts: pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def block_words(texts: pa.ChunkedArray, lower: bool = False, **how) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words of a block's texts, and the index of each text's first word."""
     codes, first, n = [np.zeros(0, np.uint64)], [], 0
     for chunk in texts.chunks:
         data, offsets = text_bytes(chunk)
         for a, b in passes(offsets):
-            words = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower)
+            words = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower, **how)
             codes.append(words.codes)
             first.append(words.first[:-1] + n)
             n += len(words.codes)

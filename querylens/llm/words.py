@@ -25,6 +25,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
+#: Every ASCII character but letters and digits, for texts whose letters are all small.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -82,14 +84,17 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(a, b - a)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` folds A-Z first."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` folds A-Z first.
+
+    ``gaps`` says of each byte value whether it stands between words.
+    """
     data = _LOWER[data] if lower else data
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, none.astype(np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.r_[False, inside[:-1]] & ~edge[:-1]

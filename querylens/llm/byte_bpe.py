@@ -7,7 +7,9 @@ integers in a binary column, which Spark moves without looking inside.
 A very long text is cut before it is encoded, always between a visible
 character and the white space after it: no match of the split pattern spans
 such a place, so the ids are those of the whole text while the memory in use
-stays that of one part.
+stays that of one part.  Long white space is encoded apart, because the pattern
+would have to step back through all of it: up to its last character, which the
+pattern leaves to the word that follows, it is a single match.
 
 Null texts are encoded as empty ones, which have no ids; null ids decode to no
 bytes.  Rows are independent, so repeated rows give repeated results.
@@ -34,17 +36,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters after which a long text is cut at the next safe place.
 PART_CHARS = 1 << 18
 
+#: White space from this length on is encoded apart.
+LONG_SPACE = 4096
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # what \s stands for in the pattern
 _SAFE_END = re.compile(r"[!-~](?=[ \t\n\r\f\v])")
 
 
-@lru_cache(maxsize=2)
-def load_ranks(path: str):
+@lru_cache(maxsize=4)
+def load_ranks(path: str, pattern: str = SPLIT_PATTERN):
     """The encoding of a rank file (a base64 token and its rank on each line), without special tokens."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -56,10 +61,21 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[begin:]
 
 
-def encode_text(text: str, path: str, size: int = PART_CHARS) -> bytes:
+def _long_spaces_apart(text: str, long: int) -> Iterator[tuple[str, bool]]:
+    """Pieces of ``text``, and whether each is long white space that has to stay whole."""
+    begin = 0
+    for run in re.finditer(f"[{_SPACES}]{{{long},}}", text):
+        end = run.end() - (run.end() < len(text))
+        yield text[begin : run.start()], False
+        yield text[run.start() : end], True
+        begin = end
+    yield text[begin:], False
+
+
+def encode_text(text: str, path: str, size: int = PART_CHARS, long: int = LONG_SPACE) -> bytes:
     """Ids of one text as little-endian 32-bit integers."""
-    encoding = load_ranks(path)
-    return b"".join(encoding.encode_to_numpy(part).astype("<u4").tobytes() for part in safe_parts(text, size))
+    pieces = (piece for part in safe_parts(text, size) for piece in _long_spaces_apart(part, long))
+    return b"".join(load_ranks(path, r"[\s\S]+" if whole else SPLIT_PATTERN).encode_to_numpy(piece).astype("<u4").tobytes() for piece, whole in pieces)
 
 
 def encode_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -30,6 +30,16 @@ def test_long_texts_are_cut_at_safe_places(rows):
         assert all(byte_bpe.encode_text(text, ranks, size) == whole for size in (40, 997))
 
 
+def test_white_space_of_any_length(rows):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    texts = ["a" + space * n + after for space in (" ", "\n", "\t ", "\u3000", " \x1c") for n in (1, 2, 3, 9, 200) for after in ("", "b", "'s", "\x1c", "9 ", "!  x")]
+    for text in texts + [r[1] for r in rows if r[1]]:
+        assert byte_bpe.encode_text(text, ranks, long=2) == byte_bpe.encode_text(text, ranks)
+    for text in ("x" + " " * 2_000_000 + "y", "\n" * 2_000_000, "z" * 300_000):
+        ids = byte_bpe.encode_text(text, ranks)
+        assert byte_bpe.load_ranks(ranks).decode(list(struct.unpack(f"<{len(ids) // 4}I", ids))) == text
+
+
 def test_word_by_word_encoding_matches_the_library(rows):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = [r[1] for r in rows] + ["a \n\n b  c'll    d　e \r\n\r\n!! x é è\tü", "<|endoftext|> x", "é", " é", "à à b"]

@@ -128,9 +128,10 @@ def pack(items: DataFrame, capacity: int, length: str = "length", order: tuple[s
     Lengths lie between 1 and ``capacity``.  Items of one length are numbered in
     parallel: by group of a hash of ``order`` (columns that tell rows apart), then
     within the group, so that one very common length is no bottleneck.  An empty
-    table stays empty.  ``items`` should be a stored table, as it is read twice.
+    table stays empty.  ``items`` should be a stored table, as it is read twice;
+    its own columns ``sequence_id`` and ``offset``, if any, are replaced.
     """
-    spark = items.sparkSession
+    spark, items = items.sparkSession, items.drop("sequence_id", "offset")
     keyed = items.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(partitions(spark))).cast("int"))
     counts = reliable_checkpoint(keyed.groupBy(F.col(length).alias("_length"), "_group").agg(F.count("*").alias("_n")))
     histogram = {r[0]: r[1] for r in counts.groupBy("_length").agg(F.sum("_n")).collect()}  # at most `capacity` rows
@@ -146,10 +147,10 @@ def pack(items: DataFrame, capacity: int, length: str = "length", order: tuple[s
         .drop("_g", "_group", "_first", "_length")
     )
 
-    @F.pandas_udf("sequence_id bigint, offset int")
+    @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
         size, rank = lengths.to_numpy(np.int64), ranks.to_numpy(np.int64)
-        sequence, offset = np.empty(len(size), np.int64), np.empty(len(size), np.int32)
+        sequence, offset = np.empty(len(size), np.int64), np.empty(len(size), np.int64)
         for one in np.unique(size):
             at = np.flatnonzero(size == one)
             first, each, run, begin = places[int(one)]

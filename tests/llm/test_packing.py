@@ -108,8 +108,10 @@ def test_rows_with_nulls_and_no_rows(null_docs, no_docs):
 
 
 def test_equal_rows_get_places_of_their_own(spark):
-    items = spark.createDataFrame([(1, 5)] * 40 + [(2, 3)] * 7, "id int, length int")
-    found = pack(items, 16, order=("id",)).collect()
+    items = spark.createDataFrame([(1, 5, "x")] * 40 + [(2, 3, "y")] * 7, "id int, length int, offset string")
+    packed = pack(items, 16, order=("id",))
+    assert packed.columns == ["id", "length", "sequence_id", "offset"]
+    found = packed.collect()
     assert len({(r.sequence_id, r.offset) for r in found}) == 47
 
 

@@ -25,6 +25,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,12 @@ class _Windows:
         ids = self.table["doc_id"].fill_null(_LAST).to_numpy()
         return ids[np.searchsorted(self.first, self.at[windows], "right") - 1]
 
-    def cells(self, n: int):
-        """For each sketch row: the slab and cell of every window as one number, distinct, with inverse and counts."""
+    def cells(self, row: int, n: int) -> np.ndarray:
+        """In one row of the sketch: the slab and cell of every window as one number."""
         slab = ((self.codes[0] >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
-        for codes in self.codes:
-            yield np.unique((slab << np.uint64(CELL_BITS)) | (codes & _CELL), return_inverse=True, return_counts=True)
+        slab <<= np.uint64(CELL_BITS)
+        slab |= self.codes[row] & _CELL
+        return slab
 
     def firsts(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the given windows: the earliest of each kind, by fingerprint, and all later ones."""
@@ -69,6 +71,22 @@ class _Windows:
         return order[~again], order[again]
 
 
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and which of them occur more than once; ``numbers`` are sorted on the way."""
+    numbers.sort()
+    new = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]][: len(numbers)])
+    return numbers[new], np.diff(np.r_[new, len(numbers)]) > 1
+
+
+def _among(numbers: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which numbers are among the ``known`` ones, which are in order."""
+    found = np.zeros(len(numbers), bool)
+    for a in range(0, len(numbers) if len(known) else 0, 1 << 18):
+        part = numbers[a : a + (1 << 18)]
+        found[a : a + len(part)] = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
+    return found
+
+
 def _slab_bounds_of_cells(cells: np.ndarray, n: int) -> np.ndarray:
     return np.searchsorted(cells, np.arange(n + 1, dtype=np.uint64) << np.uint64(CELL_BITS))
 
@@ -82,16 +100,18 @@ def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """
     n = partitions(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed", "block").withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.col("text").cast("string")})
-    blocks = in_blocks(docs, n)
+    blocks = in_blocks(docs, 2 * n)  # a block takes several times the memory of its texts
     names = docs.columns
 
     def sketch(table: pa.Table) -> pa.Table:
         """To each slab: the cells that a block's windows hit, and which of them twice or more."""
         parts = [[] for _ in range(n)]
-        for cells, _, counts in _Windows(table, length).cells(n):
+        windows = _Windows(table, length)
+        for row in (0, 1):
+            cells, twice = _distinct(windows.cells(row, n))
             bounds = _slab_bounds_of_cells(cells, n)
             for slab, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                parts[slab] += [squeeze((cells[a:b] & _CELL).astype(np.uint32), rising=True), np.packbits(counts[a:b] > 1).tobytes()]
+                parts[slab] += [squeeze((cells[a:b] & _CELL).astype(np.uint32), rising=True), np.packbits(twice[a:b]).tobytes()]
         return messages([table["block"][0].as_py()] * n, list(range(n)), parts)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -110,9 +130,11 @@ def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             return messages([], [], [])
         windows, answered = _Windows(table, length), received(replies, "slab")
         repeats = np.ones(len(windows.at), bool)
-        for row, (cells, inverse, _) in enumerate(windows.cells(n)):
+        for row in (0, 1):
+            cells, _ = _distinct(windows.cells(row, n))
             sizes = np.diff(_slab_bounds_of_cells(cells, n))
-            repeats &= np.concatenate([_bits(parts[row], size) for (_, parts), size in zip(answered, sizes)])[inverse].astype(bool)
+            often = np.concatenate([_bits(parts[row], size) for (_, parts), size in zip(answered, sizes)]).astype(bool)
+            repeats &= _among(windows.cells(row, n), cells[often])
         first, _ = windows.firsts(np.flatnonzero(repeats))
         ids, (a, b) = windows.ids(first), (codes[first] for codes in windows.codes)
         bounds = slab_bounds(a, n)
@@ -137,22 +159,24 @@ def find_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         """Take the words of all windows that also start earlier out of a block's texts."""
         windows = _Windows(table, length)
         known = np.concatenate([expand(parts[0], np.uint64, rising=True) for _, parts in received(replies, "slab")] or [np.zeros(0, np.uint64)])
-        first, again = windows.firsts(np.arange(len(windows.at)))
-        elsewhere = first[np.isin(windows.codes[0][first], known)]
+        here, twice = _distinct(windows.codes[0].copy())
+        _, again = windows.firsts(np.flatnonzero(_among(windows.codes[0], here[twice])))
+        gone = _among(windows.codes[0], known)
+        gone[again] = True
+        starts = windows.at[gone]
         change = np.zeros(len(windows.words) + length + 1, np.int32)
-        for group in (again, elsewhere):
-            starts = windows.at[group]
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + length, -1)
+        change[starts] += 1
+        change[starts + length] -= 1
         kept = np.cumsum(change)[: len(windows.words)] == 0
         bounds, table = windows.first, windows.table
         n_words = np.diff(bounds)
         n_removed = n_words - np.diff(np.r_[0, np.cumsum(kept)][bounds])
-        texts = table["text"].to_pylist()
-        for i in np.flatnonzero(n_removed):
-            words = texts[i].encode().split()  # bytes are split at ASCII white space only
-            texts[i] = b" ".join(compress(words, kept[bounds[i] : bounds[i + 1]].tolist())).decode()
-        columns = [pa.array(texts, pa.string()) if name == "text" else table[name] for name in names]
+        changed, texts = [], table["text"].combine_chunks()
+        for i in np.flatnonzero(n_removed).tolist():
+            words = texts[i].as_py().encode().split()  # bytes are split at ASCII white space only
+            changed.append(b" ".join(compress(words, kept[bounds[i] : bounds[i + 1]].tolist())).decode())
+        texts = pc.replace_with_mask(texts, pa.array(n_removed > 0), pa.array(changed, texts.type))
+        columns = [texts if name == "text" else table[name] for name in names]
         return pa.table([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*names, "n_words", "n_removed"])
 
     counted = blocks.groupBy("block").applyInArrow(sketch, MESSAGE).groupBy("slab").applyInArrow(merge, MESSAGE)

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled in one numpy pass; bounds memory, whatever a batch holds.
-PASS_BYTES = 1 << 20
+PASS_BYTES = 1 << 18
+_TOGETHER = 1 << 15
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -113,9 +114,12 @@ def sequence_codes(codes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     n = max(0, len(codes) - length + 1)
     weights = np.random.default_rng([seed, length]).integers(0, 2**63, length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.zeros(n, np.uint64)
-    for i, weight in enumerate(weights):
-        out += mix_light(codes[i : i + n], seed) * weight
-    return mix(out)
+    for a in range(0, n, _TOGETHER):  # small pieces stay in the processor's cache
+        b = min(a + _TOGETHER, n)
+        for i, weight in enumerate(weights):
+            out[a:b] += mix_light(codes[a + i : b + i], seed) * weight
+        out[a:b] = mix(out[a:b])
+    return out
 
 
 def mix_light(codes: np.ndarray, seed: int) -> np.ndarray:

@@ -7,7 +7,6 @@ node's covering angle bounds those of everything below it.
 
 from __future__ import annotations
 
-import heapq
 from collections import deque
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ import numpy as np
 
 #: By how much the covering angle shrinks from one level to the next.
 RATIO = 0.93
-#: Points of a leaf, at most, unless they all lie in one direction.
+#: Points of a leaf, at most.
 LEAF_POINTS = 64
 #: Children with fewer points are put together.
 _FEW = 8
@@ -39,14 +38,16 @@ class CoverTree(NamedTuple):
 def _split(members: np.ndarray, units: np.ndarray, cover: float) -> list[tuple[np.ndarray, int, float]]:
     """Groups of ``members`` within ``cover`` of a centre each, centres being further apart: members, centre, covering angle."""
     centre, rest, groups, few = members[0], members, [], []
+    if cover < _SAME:
+        few, rest = [members], members[:0]
     while len(rest):
-        angle = np.arccos(np.clip(units[rest] @ units[rest[0]], -1, 1))
-        near = angle <= cover
+        cosine = units[rest] @ units[rest[0]]
+        near = cosine >= np.cos(cover)
         near[0] = True
         if near.sum() < _FEW:
             few.append(rest[near])
         else:
-            groups.append((rest[near], rest[0], angle[near].max()))
+            groups.append((rest[near], rest[0], np.arccos(np.clip(cosine[near].min(), -1, 1))))
         rest = rest[~near]
     few = np.concatenate(few) if few else rest
     for part in (few[i : i + LEAF_POINTS] for i in range(0, len(few), LEAF_POINTS)):
@@ -65,7 +66,7 @@ def build_tree(points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> Cover
     waiting, ranges, leaf, order = deque([(everything, np.pi)]), [], [], []
     while waiting:
         members, angle = waiting.popleft()
-        leaf.append(len(members) <= LEAF_POINTS or angle < _SAME)
+        leaf.append(len(members) <= LEAF_POINTS)
         if leaf[-1]:
             ranges.append((len(order), len(order) + len(members)))
             order.extend(members.tolist())
@@ -79,38 +80,75 @@ def build_tree(points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> Cover
     return CoverTree(points[order], ids[order], kinds[order], names.tolist(), x[list(centres)], np.array(angles), np.array(leaf), np.array(ranges), length)
 
 
-def search(tree: CoverTree, query: np.ndarray, own: int, usable: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> list[list[tuple[int, int]]]:
-    """For each window ``low[i]..high[i]``: the ``k`` highest inner products in it, with their ids.
+def _bounds(tree: CoverTree, queries: np.ndarray, reach: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """The highest product that each query (row) can have below each node (column), down from the root.
 
-    Nodes are visited from the highest bound down.  A node is left out if its bounds lie
-    outside all windows, or below what has been found in each.  Of equal products the
-    smallest ids come first.  ``own`` is an id to leave out, ``usable`` says which points count.
+    It is -inf if everything below the node lies outside ``bottom..top``.
     """
-    reach = float(np.sqrt((query.astype(np.float64) ** 2).sum())) * tree.length
-    query = np.r_[query[: tree.points.shape[1]], np.zeros(max(0, tree.points.shape[1] - len(query)), np.int64)]
-    direction, slack = query.astype(np.float64), reach * 1e-9 + 1
-    found: list[list[tuple[int, int]]] = [[] for _ in low]
-    floor = np.where(low <= high, low, np.iinfo(np.int64).max)  # what a further row has to reach
-    top, waiting = high.max(), [(-np.inf, 0)]
-    while waiting:
-        bound, node = heapq.heappop(waiting)
-        if -bound < floor.min():
-            break
+    bounds = np.full((len(queries), len(tree.leaf)), -np.inf)
+    bounds[:, 0] = top
+    slack = reach * 1e-9 + 1
+    for node in np.flatnonzero(~tree.leaf):  # parents come before their children
+        rows = np.flatnonzero(bounds[:, node] > -np.inf)
         a, b = tree.ranges[node]
-        if tree.leaf[node]:
-            scores = tree.points[a:b] @ query
-            fits = (scores >= floor[:, None]) & (scores <= high[:, None]) & (usable[a:b] & (tree.ids[a:b] != own))
-            for window in np.flatnonzero(fits.any(1)):
-                at = np.flatnonzero(fits[window])
-                at = at[np.lexsort((tree.ids[a:b][at], -scores[at]))[:k]]
-                best = sorted(found[window] + list(zip((-scores[at]).tolist(), tree.ids[a:b][at].tolist())))[:k]
-                found[window] = best
-                if len(best) == k:
-                    floor[window] = -best[-1][0]
-        else:
-            angle = np.arccos(np.clip(tree.centres[a:b] @ direction / reach, -1, 1)) if reach else np.full(b - a, np.pi / 2)
-            upper = reach * np.cos(np.maximum(angle - tree.angles[a:b], 0)) + slack
-            lower = reach * np.cos(np.minimum(angle + tree.angles[a:b], np.pi)) - slack
-            for child in np.flatnonzero((upper >= floor.min()) & (lower <= top)).tolist():
-                heapq.heappush(waiting, (-min(upper[child], top), int(a) + child))
-    return [[(-score, i) for score, i in best] for best in found]
+        limit, more = reach[rows, None], slack[rows, None]
+        angle = np.arccos(np.clip(queries[rows] @ tree.centres[a:b].T / np.maximum(limit, 1e-300), -1, 1))
+        upper = limit * np.cos(np.maximum(angle - tree.angles[a:b], 0)) + more
+        lower = limit * np.cos(np.minimum(angle + tree.angles[a:b], np.pi)) - more
+        within = (upper >= bottom[rows, None]) & (lower <= top[rows, None])
+        bounds[rows, a:b] = np.where(within, np.minimum(upper, top[rows, None]), -np.inf)
+    return bounds
+
+
+def search(tree: CoverTree, queries: np.ndarray, own: np.ndarray, kinds: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """For each query ``i`` and window ``low[i, j]..high[i, j]``: the ``k`` highest inner products in it.
+
+    Returns arrays of query, window, id and product.  Each query visits its leaves from
+    the highest bound down, until no bound reaches what it has already found.  Of equal
+    products the smallest ids count.  ``own`` are ids that a query leaves out.  With
+    ``same``, only points of the query's kind are found, otherwise only those of others.
+    """
+    width, windows = tree.points.shape[1], low.shape[1]
+    lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
+    reach = lengths * tree.length
+    queries = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
+    number = np.float64 if reach.max(initial=0) < 2**52 else np.int64  # doubles are exact, and much faster, up to there
+    points, queries = tree.points.astype(number), queries.astype(number)
+    floor = np.where(low <= high, low, np.iinfo(np.int64).max).astype(number)  # what a further point has to reach
+    last = np.full(floor.shape, np.iinfo(np.int64).max)  # and the id that it has to be below if it just reaches that
+
+    leaves = np.flatnonzero(tree.leaf)
+    bounds = _bounds(tree, queries.astype(np.float64), reach, floor.min(1), high.max(1))[:, leaves]
+    order = np.argsort(-bounds, axis=1, kind="stable")
+    found = (np.zeros(0, np.int64), np.zeros(0, number), np.zeros(0, np.int64))
+    begin, step = 0, 1
+    while begin < len(leaves):
+        chosen = order[:, begin : begin + step]
+        at = np.take_along_axis(bounds, chosen, 1)
+        rows, columns = np.nonzero((at >= floor.min(1)[:, None]) & (at > -np.inf))
+        if not len(rows):
+            break
+        which = chosen[rows, columns]
+        by_leaf = np.argsort(which, kind="stable")
+        edges = np.flatnonzero(np.r_[True, np.diff(which[by_leaf]) > 0, True])
+        new = [found]
+        for i, j in zip(edges, edges[1:]):
+            group = rows[by_leaf[i:j]]
+            a, b = tree.ranges[leaves[which[by_leaf[i]]]]
+            scores, ids = (queries[group] @ points[a:b].T)[:, None], tree.ids[a:b]
+            usable = ((tree.kinds[a:b] == kinds[group, None]) == same) & (ids != own[group, None])
+            least = floor[group][:, :, None]
+            fits = usable[:, None] & (scores >= least) & (scores <= high[group][:, :, None])
+            fits &= (scores > least) | (ids < last[group][:, :, None])
+            query, window, point = np.nonzero(fits)
+            new.append((group[query] * windows + window, -scores[query, 0, point], ids[point]))
+        key, score, ids = map(np.concatenate, zip(*new))
+        best = np.lexsort((ids, score, key))
+        key = key[best]
+        nth = np.arange(len(key)) - np.searchsorted(key, key)
+        best, key, nth = best[nth < k], key[nth < k], nth[nth < k]
+        found = key, score[best], ids[best]
+        full = nth == k - 1
+        floor.ravel()[key[full]], last.ravel()[key[full]] = -found[1][full], found[2][full]
+        begin, step = begin + step, 2 * step
+    return found[0] // windows, found[0] % windows, found[2], (-found[1]).astype(np.int64)

@@ -32,7 +32,7 @@ from querylens.sources.storage import reliable_checkpoint
 
 #: Components are multiplied by this and rounded down.
 SCALE = 256
-#: Rows of a shard and of a block of anchors.
+#: Rows of a shard and of a block of anchors, at most or on average.
 SHARD_ROWS, BLOCK_ANCHORS = 8192, 512
 #: A negative's score is at least and at most so many hundredths of the positive's.
 LOW, HIGH = 50, 95
@@ -40,11 +40,11 @@ LOW, HIGH = 50, 95
 _FOUND = "anchor bigint, nth int, id bigint, score bigint"
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as rows; short ones are filled up with zeros."""
+def _matrix(vectors: pa.ChunkedArray, fill: int = 0) -> np.ndarray:
+    """Lists as rows of a matrix; short ones are filled up."""
     vectors = vectors.combine_chunks()
     sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
+    out = np.full((len(sizes), sizes.max(initial=0)), fill, np.int64)
     out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return out
 
@@ -56,20 +56,17 @@ def _plant(table: pa.Table) -> pa.Table:
     return pa.table([table["shard"][:1], pa.array([pickle.dumps(tree, protocol=5)], pa.binary())], ["shard", "tree"])
 
 
-def _answers(asked: pa.Table, trees: pa.Table, k: int, same: bool):
-    """Search a shard's tree for each anchor of a block; every window has its lowest and highest score."""
-    rows = []
+def _answers(asked: pa.Table, trees: pa.Table, k: int, same: bool) -> pa.Table:
+    """Search a shard's tree for the anchors of a block; every window has its lowest and highest score."""
+    found = [np.zeros(0, np.int64)] * 4
     if len(asked) and len(trees):
         tree = pickle.loads(trees["tree"][0].as_py())
-        vectors = _matrix(asked["vector"])
-        columns = (asked[c].to_pylist() for c in ("row", "vec_id", "label", "low", "high"))
-        for query, row, own, label, low, high in zip(vectors, *columns):
-            usable = (tree.kinds == (tree.labels.index(label) if label in tree.labels else -1)) == same
-            if usable.any():
-                found = search(tree, query, own, usable, np.array(low, np.int64), np.array(high, np.int64), k)
-                rows += [(row, nth, i, score) for nth, best in enumerate(found) for score, i in best]
+        kinds = np.array([tree.labels.index(x) if x in tree.labels else -1 for x in asked["label"].to_pylist()])
+        windows = (_matrix(asked[c], fill) for c, fill in (("low", 1), ("high", 0)))  # an anchor with fewer windows gets empty ones
+        anchor, *found = search(tree, _matrix(asked["vector"]), asked["vec_id"].to_numpy(), kinds, same, *windows, k)
+        found = [asked["row"].to_numpy()[anchor], *found]
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)], ["anchor", "nth", "id", "score"])
+    return pa.table([pa.array(c, pa.int64()).cast(t) for c, t in zip(found, kinds)], ["anchor", "nth", "id", "score"])
 
 
 def _search_all(asked: DataFrame, trees: DataFrame, k: int, same: bool) -> DataFrame:
@@ -92,8 +89,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull() & finite)
     rows = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * SCALE)))
-    rows = with_position(rows, [F.col("label"), F.col("vec_id")], "row").withColumn("shard", F.floor((F.col("row") - 1) / SHARD_ROWS).cast("int"))
-    rows = reliable_checkpoint(rows)
+    rows = reliable_checkpoint(with_position(rows, [F.col("label"), F.col("vec_id")], "row"))
+    each = -(-n // -(-n // SHARD_ROWS)) if (n := rows.count()) else 1
+    rows = rows.withColumn("shard", F.floor((F.col("row") - 1) / each).cast("int"))
     trees = reliable_checkpoint(rows.select("shard", "row", "vec_id", "label", "vector").groupBy("shard").applyInArrow(_plant, "shard int, tree binary"))
 
     anchors = rows.where("is_anchor").select("row", "vec_id", "label", "vector")

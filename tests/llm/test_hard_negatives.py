@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from querylens.llm import hard_negatives
-from querylens.llm.cover_tree import build_tree, search
+from querylens.llm.cover_tree import _bounds, build_tree, search
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, row int, shard string"
 
@@ -53,25 +53,32 @@ def test_equal_to_comparing_all_rows(spark, made_up, monkeypatch, shard_rows):
 def test_trees_find_the_best_of_each_window_and_skip_the_rest():
     rng = np.random.default_rng(9)
     points = (np.repeat(rng.normal(size=(40, 16)), 50, 0) * 900 + rng.normal(size=(2000, 16)) * 60).astype(np.int64)
-    ids = rng.permutation(2000)
-    tree = build_tree(points, ids, np.array(["a", "b"] * 1000))
+    ids, labels = rng.permutation(2000), np.array(["a", "b"] * 1000)
+    tree = build_tree(points, ids, labels)
     assert sorted(tree.ids) == list(range(2000))
-    class Counted(np.ndarray):
-        seen = 0
-
-        def __matmul__(self, other):
-            Counted.seen += len(self)
-            return np.asarray(self) @ other
-
-    counted = tree._replace(points=tree.points.view(Counted))
-    for query in points[::200]:
-        scores = points @ query
-        top = int(scores.max())
-        low, high = np.array([top // 2, -(2**62)]), np.array([top * 9 // 10, 2**62])
-        found = search(counted, query, -1, np.ones(2000, bool), low, high, 4)
-        for best, a, b in zip(found, low, high):
-            assert best == [(-s, i) for s, i in sorted((-int(s), int(i)) for s, i in zip(scores, ids) if a <= s <= b)[:4]]
-    assert Counted.seen < 10 * 2000 / 2
+    queries = points[::200]
+    low = np.stack([np.array([(points @ q).max() // 2, -(2**62)]) for q in queries])
+    high = np.stack([np.array([(points @ q).max() * 9 // 10, 2**62]) for q in queries])
+    kinds = np.arange(len(queries)) % 2
+    for scale in (1, 10**5):  # small numbers and such that doubles can't hold
+        tree = build_tree(points * scale, ids, labels)
+        found = list(zip(*(x.tolist() for x in search(tree, queries, np.full(len(queries), 5), kinds, False, np.maximum(low, -(2**40)) * scale, np.minimum(high, 2**40) * scale, 4))))
+        for i, q in enumerate(queries):
+            other = (ids != 5) & (labels != ["a", "b"][kinds[i]])
+            scores = sorted((-int(s) * scale, int(n)) for s, n in zip((points @ q)[other], ids[other]))
+            for j in range(2):
+                inside = [s for s in scores if int(low[i, j]) * scale <= -s[0] <= int(high[i, j]) * scale]
+                assert [(-s, n) for a, b, n, s in found if (a, b) == (i, j)] == inside[:4]
+
+
+def test_most_of_a_clustered_shard_is_left_out():
+    rng = np.random.default_rng(9)
+    points = (np.repeat(rng.normal(size=(40, 16)), 50, 0) * 900 + rng.normal(size=(2000, 16)) * 60).astype(np.int64)
+    tree = build_tree(points, np.arange(2000), np.array(["a"] * 2000))
+    query = points[:1].astype(np.float64)
+    top = float((points @ points[0]).max())
+    bounds = _bounds(tree, query, np.linalg.norm(query, axis=1) * tree.length, np.array([top * 0.9]), np.array([top]))
+    assert np.diff(tree.ranges[tree.leaf & (bounds[0] > -np.inf)]).sum() < 1000
 
 
 def test_no_rows_and_no_anchors(spark, made_up):

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("search_log", "log_runs", "saved_counts")
+TABLES = ("search_log", "log_runs", "saved_counts", "result_pages")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

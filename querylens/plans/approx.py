@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.operators.counting import count_by, keyword_occurrences
-from querylens.operators.lines import is_wellformed
+from querylens.operators.heavy_hitters import frequent_values
+from querylens.operators.lines import is_wellformed, log_columns
 from querylens.operators.ranking import materialize, top_dense
-from querylens.plans.core import URL_TOP_N, parsed_lines
-from querylens.plans.log_sql import PARSED_LOG_CTES
+from querylens.plans.core import URL_TOP_N, parsed_lines, search_log
 
 # HyperLogLog sketch size: 2^14 registers, a relative standard error of about 0.8%.
 HLL_LG_K = 14
@@ -24,7 +24,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-empty users per event date, and overall (``event_date`` null)."""
-    lines = parsed_lines(spark, folder, "event_date", "user_id").where(
+    lines = log_columns(search_log(spark, folder), "event_date", "user_id").where(  # copies of a line can't change a distinct count
         F.col("event_date").isNotNull() & (F.col("user_id") != "")
     )
     per_day = materialize(lines.groupBy("event_date").agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch")))
@@ -37,7 +37,7 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct keywords in the log."""
-    occ = keyword_occurrences(parsed_lines(spark, folder, "query"), keep=())
+    occ = keyword_occurrences(log_columns(search_log(spark, folder), "query"), keep=())
     return occ.agg(F.hll_sketch_estimate(F.hll_sketch_agg("keyword", HLL_LG_K)).alias("keywords"))
 
 
@@ -55,23 +55,14 @@ def approx_query_length_quantiles(spark: SparkSession, folder: str, accuracy: in
     return pairs.select(F.col("z.p").cast("double").alias("p"), F.col("z.v").cast("bigint").alias("length_at_p"))
 
 
-def approx_heavy_keywords(spark: SparkSession, folder: str, share_at_least: float = 0.001) -> DataFrame:
-    """Keywords making up at least ``share_at_least`` of all keyword occurrences.
+def approx_heavy_keywords(spark: SparkSession, folder: str, share_at_least: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Keywords making up at least ``share_at_least`` of all keyword occurrences: ``keyword, est_cnt``.
 
-    Counting runs in Spark's hash aggregate, which combines within each
-    task before the shuffle and spills to disk, so memory per task stays
-    bounded whatever the number of distinct keywords.  The estimate here is
-    the exact count, which satisfies any error bound, and at most
-    ``1 / share_at_least`` keywords are reported.
+    Estimates are at most ``error`` of all occurrences too high and never too low.  No
+    table of all keywords is made: each task keeps a summary of bounded size.
     """
-    counts = materialize(count_by(keyword_occurrences(parsed_lines(spark, folder, "query"), keep=()), "keyword"))
-    total = counts.agg(F.sum("cnt").alias("total"))
-    heavy = counts.crossJoin(F.broadcast(total)).where(F.col("cnt") >= F.lit(share_at_least) * F.col("total"))
-    return heavy.select("keyword", F.col("cnt").alias("est_cnt"))
-
-
-APPROX_HEAVY_KEYWORDS_SQL = PARSED_LOG_CTES + """
-SELECT keyword, cnt AS est_cnt FROM kw WHERE cnt >= 0.001 * (SELECT sum(cnt) FROM kw)"""
+    occurrences = keyword_occurrences(parsed_lines(spark, folder, "query"), keep=())
+    return frequent_values(occurrences, "keyword", share_at_least, error)
 
 
 def hash_sample(df: DataFrame, fraction: float, seed: int, key: str = "line_id") -> DataFrame:

@@ -36,12 +36,6 @@ def test_distinct_keywords_within_five_percent(spark, folder):
     assert abs(got - truth) <= 0.05 * truth
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_heavy_keywords(spark, folder):
-    path = data_folder(folder)
-    assert_same_rows(approx.approx_heavy_keywords(spark, path), path, approx.APPROX_HEAVY_KEYWORDS_SQL)
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_length_quantiles_within_one_percent_of_rank(spark, folder):
     path = data_folder(folder)

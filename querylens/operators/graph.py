@@ -51,6 +51,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, s
     nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
     nodes = reliable_checkpoint(nodes)
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy(src).agg(F.sum("weight").alias("out_weight"))
     links = reliable_checkpoint(
         edges.join(out_weight, src).select(src, dst, (F.col("weight") / F.col("out_weight")).alias("p"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.operators.lines import log_columns, one_per_line
-from querylens.operators.records import RECORD_INPUT, quarantined, reason_counts, typed_records, with_reason
+from querylens.operators.records import RECORD_COLUMNS, RECORD_INPUT, quarantined, reason_counts, typed_records, with_reason
 from querylens.plans.log_sql import PARSED_LOG_CTES
 from querylens.sources.log_table import hidden_file, log_lines, read_log_table, table_path
 from querylens.sources.record_table import (
@@ -56,8 +56,12 @@ SELECT line_id, file_name, line, reason FROM checked WHERE reason IS NOT NULL"""
 
 
 def validation_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per log file: lines, good records and lines per first failing check."""
-    return reason_counts(checked_lines(log_lines(spark, table_path(folder, "search_log"))), by="file_name")
+    """Per log file: lines, good records and lines per first failing check.
+
+    Each delivery is checked where it is read, and only the outcome is shuffled to drop copies.
+    """
+    deliveries = with_reason(log_columns(log_lines(spark, table_path(folder, "search_log")), *RECORD_INPUT))
+    return reason_counts(one_per_line(deliveries.select("line_id", "file_name", "reason")), by="file_name")
 
 
 VALIDATION_SUMMARY_BY_FILE_SQL = PARSED_LOG_CTES + CHECKED_CTE + """
@@ -141,6 +145,8 @@ def append_log_batch_idempotent(spark: SparkSession, folder: str, replay: bool =
     days = arrival_days(spark, folder)
     for day in days + (days[:1] if replay else []):
         append_log_batch(spark, folder, day, table, quarantine)
+    if not days:
+        return spark.createDataFrame([], RECORD_SCHEMA).select(*RECORD_COLUMNS)
     return read_records(spark, table)
 
 

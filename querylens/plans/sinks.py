@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from querylens.functions.percent import percent_text, share
 from querylens.operators.counting import sum_counts, with_total
-from querylens.operators.ranking import top_dense
+from querylens.operators.ranking import materialize, top_dense
 from querylens.plans.core import KEYWORD_TOP_N, URL_TOP_N, keyword_counts, url_counts
 from querylens.plans.log_sql import PARSED_LOG_CTES
 from querylens.sources.storage import scratch_path
@@ -54,8 +54,8 @@ def sink_url_report(spark: SparkSession, folder: str, output: str | None = None,
     is not written.
     """
     output = scratch_path(spark, "url-report") if output is None else output
-    counts = url_counts(spark, folder)
-    kept = with_total(top_dense(counts, n, rank=None), sum_counts(counts))
+    counts = materialize(url_counts(spark, folder))
+    kept = with_total(top_dense(counts, n, rank=None, materialized=True), sum_counts(counts))
     report = kept.select("cnt", "url", percent_text(share(F.col("cnt"), F.col("total"))).alias("pct")).orderBy(
         F.col("cnt").desc(), F.col("url").asc()
     )

@@ -17,7 +17,6 @@ not added again.  Only the newest version is needed to go on; older ones can be
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import re
 

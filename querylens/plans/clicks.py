@@ -10,6 +10,8 @@ bias per position is fitted to all comparisons.  A pair is only seen at a
 position once it was clicked there, which would make rarely examined positions
 look better; counting single clicks as none cancels this exactly for
 Poisson-distributed clicks (Plackett's estimator for counts without zeros).
+Few users get beyond the first hundred results, so positions there share their bias
+with neighbours, in groups twice as wide each time: 101 to 200, 201 to 400 and so on.
 
 **Attractiveness.**  Each click counts ``1 / bias`` of its position, and a URL's
 attractiveness is its weighted clicks per search of the queries that led to it:
@@ -23,7 +25,7 @@ query text belong to no known search; they only count as clicks.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.functions.numbers import positive_int
@@ -49,6 +51,16 @@ def clicks(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(count_by(per_cell, "query", "url", "result_rank", "click_order", name="clicks"))
 
 
+EXACT_POSITIONS = 100
+
+
+def bias_group(rank: Column) -> Column:
+    """The first of the positions that share their bias with ``rank``; there are at most 125 groups."""
+    doublings = F.length(F.bin(F.floor((rank - 1) / EXACT_POSITIONS))) - 1
+    first = (F.lit(EXACT_POSITIONS) * F.pow(F.lit(2), doublings) + 1).cast("int")
+    return F.when(rank <= EXACT_POSITIONS, rank).otherwise(first)
+
+
 def compared_positions(click_cells: DataFrame) -> DataFrame:
     """``result_rank, other_rank, repeated``: clicks at one position of the pairs also clicked at the other."""
     cells = click_cells.where("query IS NOT NULL").groupBy("query", "url", "result_rank").agg(F.sum("clicks").alias("n"))
@@ -86,16 +98,18 @@ def fit_bias(wins: np.ndarray) -> np.ndarray:
 def position_bias(click_cells: DataFrame) -> DataFrame:
     """``result_rank, bias`` for every clicked position.
 
-    Only the comparisons between positions reach the driver; their number
-    depends on the length of result lists, not on the log.
+    Only the comparisons between groups of positions reach the driver, at most
+    125 times 125 numbers, also if the log holds absurd positions.
     """
-    ranks = sorted(r["result_rank"] for r in click_cells.select("result_rank").distinct().collect())
-    at = {rank: i for i, rank in enumerate(ranks)}
-    wins = np.zeros((len(ranks), len(ranks)))
-    for r in compared_positions(click_cells).collect():
+    grouped = click_cells.withColumn("result_rank", bias_group(F.col("result_rank")))
+    groups = sorted(r["result_rank"] for r in grouped.select("result_rank").distinct().collect())
+    at = {first: i for i, first in enumerate(groups)}
+    wins = np.zeros((len(groups), len(groups)))
+    for r in compared_positions(grouped).collect():
         wins[at[r["result_rank"]], at[r["other_rank"]]] = r["repeated"]
-    rows = list(zip(ranks, fit_bias(wins).tolist()))
-    return click_cells.sparkSession.createDataFrame(rows, "result_rank int, bias double")
+    found = click_cells.sparkSession.createDataFrame(list(zip(groups, fit_bias(wins).tolist())), "first int, bias double")
+    ranks = click_cells.select("result_rank").distinct()
+    return ranks.join(F.broadcast(found), bias_group(F.col("result_rank")) == F.col("first")).drop("first")
 
 
 def url_attractiveness(click_cells: DataFrame, bias: DataFrame) -> DataFrame:
@@ -103,7 +117,7 @@ def url_attractiveness(click_cells: DataFrame, bias: DataFrame) -> DataFrame:
     per_order = click_cells.where("query IS NOT NULL").groupBy("query", "click_order").agg(F.sum("clicks").alias("n"))
     searches = per_order.groupBy("query").agg(F.max("n").alias("searches"))
     weight = F.when(F.col("query").isNotNull(), F.col("clicks") / F.col("bias"))
-    per_pair = click_cells.join(F.broadcast(bias), "result_rank").groupBy("query", "url").agg(
+    per_pair = click_cells.join(bias, "result_rank").groupBy("query", "url").agg(
         F.sum("clicks").alias("clicks"), F.sum(weight).alias("weighted_clicks")
     )
     per_url = per_pair.join(searches, "query", "left").groupBy("url").agg(
@@ -119,8 +133,8 @@ def click_position_model(spark: SparkSession, folder: str) -> DataFrame:
     position rows ``result_rank, clicks, bias``; the other columns are null.
     """
     cells = clicks(spark, folder)
-    bias = position_bias(cells)
+    bias = materialize(position_bias(cells))
     per_rank = cells.groupBy("result_rank").agg(F.sum("clicks").alias("clicks"))
-    positions = per_rank.join(F.broadcast(bias), "result_rank")
+    positions = per_rank.join(bias, "result_rank")
     both = url_attractiveness(cells, bias).unionByName(positions, allowMissingColumns=True)
     return both.select("url", "result_rank", "clicks", "searches", "weighted_clicks", "attractiveness", "bias")

@@ -83,3 +83,17 @@ def test_appeal_does_not_grow_with_visits(spark, scratch):
     urls, positions = split_rows(clicks.click_position_model(spark, scratch))
     assert {u: r["attractiveness"] for u, r in urls.items()} == {"other": 0.75, "dull": 0.25, "good": 1.0}
     assert positions[1]["bias"] == 1 and positions[1]["clicks"] == 85
+
+
+def test_absurd_positions_share_their_bias(spark):
+    """Made-up clicks at 3,000 positions, most of which no result list has."""
+    ranks = [*range(1, 3000), 2**31 - 1]
+    cells = spark.createDataFrame(
+        [(f"q{r % 7}", f"u{r % 7}", r, 1, 1 + r % 3) for r in ranks],
+        "query string, url string, result_rank int, click_order int, clicks bigint",
+    )
+    found = {r["result_rank"]: r["bias"] for r in clicks.position_bias(cells).collect()}
+    assert sorted(found) == ranks
+    for first, last in [(101, 200), (201, 400), (401, 800), (801, 1600)]:
+        assert found[first] == found[last] != found[last + 1]
+    assert len(set(found.values())) <= clicks.EXACT_POSITIONS + 25

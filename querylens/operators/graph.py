@@ -1,9 +1,9 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Both run as a short driver loop over iterations, never over data: each
-round is one distributed join-and-aggregate, and the state between rounds
-is checkpointed to the shared folder so the lineage stays short and a
-lost executor only costs the current round.
+A short driver loop runs over iterations, never over data: each round is one
+distributed join-and-aggregate, and the state between rounds is checkpointed to
+the shared folder so the lineage stays short and a lost executor only costs the
+current round.
 """
 
 from __future__ import annotations
@@ -11,32 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querylens.operators.components import connected_components
 from querylens.sources.storage import reliable_checkpoint
 
 
 def bipartite_components(edges: DataFrame, left: str = "query", right: str = "url") -> DataFrame:
     """Connected components of a bipartite graph, labelled by their smallest ``left`` value.
 
-    ``edges`` holds distinct ``(left, right)`` pairs; two left nodes are
-    linked when they share a right node.  Labels spread by minimum: each
-    right node takes the smallest label of its left nodes, each left node
-    the smallest label of its right nodes, until no label changes.  A right
-    node with very many left nodes (a hot URL) is handled by the partial
-    aggregation before the shuffle.  Returns ``left, component``.
+    ``edges`` holds ``(left, right)`` pairs; two left nodes are linked when they
+    share a right node.  Each right node links all its left nodes to the smallest
+    of them, which keeps one link per edge however many nodes share it.  Returns
+    ``left, component``.
     """
     edges = reliable_checkpoint(edges.select(left, right).distinct())
-    labels = reliable_checkpoint(edges.select(left).distinct().withColumn("component", F.col(left)))
-    while True:
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        offered = edges.join(right_labels, right).groupBy(left).agg(F.min("component").alias("offered"))
-        updated = labels.join(offered, left, "left").select(
-            left, F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-            (F.col("offered") < F.col("component")).alias("_changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        if updated.where(F.col("_changed")).isEmpty():
-            return updated.select(left, "component")
-        labels = updated.select(left, "component")
+    smallest = edges.groupBy(right).agg(F.min(left).alias("centre"))
+    found = connected_components(edges.join(smallest, right).select(left, "centre")).withColumnRenamed("node", left)
+    nodes = edges.select(left).distinct()
+    return nodes.join(found, left, "left").select(left, F.coalesce("component", left).alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, src: str = "src", dst: str = "dst") -> DataFrame:

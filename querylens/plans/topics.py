@@ -10,8 +10,8 @@ each band a bucket key made of its ``rows`` minima.  Two queries land in
 the same bucket of a band with probability ``J ** rows`` for Jaccard
 similarity ``J``, so near-duplicates share a bucket almost surely and
 unrelated queries almost never.  Queries sharing any bucket are linked,
-and a topic is a connected component of those links, found by label
-propagation over the (query, bucket) table; no pairs are listed.
+and a topic is a connected component of those links; each bucket links its
+queries to one of them, so no pairs are listed.
 """
 
 from __future__ import annotations

@@ -35,8 +35,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of what is left into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack the token ids of what is left into training sequences, ready to be read by a trainer."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [

@@ -26,6 +26,8 @@ from querylens.sources.storage import reliable_checkpoint
 
 #: Tokens of a training sequence.
 SEQUENCE_TOKENS = 2048
+#: Bytes of token ids after which a task hands on its pieces.
+BATCH_BYTES = 1 << 23
 
 
 class Plan:
@@ -162,34 +164,57 @@ def pack(items: DataFrame, capacity: int, length: str = "length", order: tuple[s
     return ranked.withColumn("_place", place(length, "_rank")).select(*items.columns, "_place.sequence_id", "_place.offset")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _piece_batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    """Pieces ``(doc_id, piece, start, ids)`` as a batch; the ids are little-endian 32-bit integers."""
+    doc_ids, pieces, starts, ids = zip(*rows) if rows else [()] * 4
+    lengths = [len(x) // 4 for x in ids]
+    offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
+    return pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(doc_ids, kind),
+        "piece": pa.array(pieces, pa.int32()),
+        "start": pa.array(starts, pa.int64()),
+        "length": pa.array(lengths, pa.int64()),
+        "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()),
+        "ids": pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32))),
+    })
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Documents' ids, each followed by ``end_id``, cut where they exceed a sequence.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``.  Of a longer document
-    only the first piece may be shorter than a sequence.  A null text counts as
-    empty and has the end id alone.
+    Returns ``doc_id, piece, start, length, ids_crc32`` and, with ``keep_ids``, the
+    ``ids`` themselves.  Of a longer document only the first piece may be shorter
+    than a sequence.  A null text counts as empty and has the end id alone.
     """
     end = struct.pack("<I", end_id)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def cut(batches):
         for batch in batches:
-            rows = []
+            rows, size, kind = [], 0, batch.schema[0].type
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1), tokenizer)):
                 ids += end
                 n = len(ids) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
-                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            types = (batch.schema[0].type, pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                rows += [(doc_id, i, a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                size += len(ids)
+                if size > BATCH_BYTES:
+                    yield _piece_batch(rows, kind).select(names)
+                    rows, size = [], 0
+            yield _piece_batch(rows, kind).select(names)
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    ids = ", ids array<int>" if keep_ids else ""
+    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint{ids}")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pack whole documents: ``token_pieces`` with ``sequence_id`` and ``offset``."""
-    pieces = reliable_checkpoint(token_pieces(docs, tokenizer, end_id, capacity))
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
+    """Pack whole documents: ``token_pieces`` with ``sequence_id`` and ``offset``.
+
+    With ``keep_ids``, a training sequence is the ``ids`` of its pieces in the order of ``offset``.
+    """
+    pieces = reliable_checkpoint(token_pieces(docs, tokenizer, end_id, capacity, keep_ids))
     return pack(pieces, capacity, order=("doc_id", "piece", "ids_crc32"))
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import struct
+import zlib
 from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from querylens.llm.packing import Plan, pack, pack_documents, plan_packing, token_pieces
 from querylens.llm.tables import tokenizer_file
@@ -100,6 +103,27 @@ def test_documents_are_cut_and_placed_whole(docs, rows):
     assert len(by_sequence) <= 1.05 * sum(r.length for r in found) / 256 + 1
 
 
+def test_sequences_can_be_read_from_the_packed_ids(docs, rows):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    found = pack_documents(docs, path, capacity=256, keep_ids=True).collect()
+    by_document = defaultdict(list)
+    for r in sorted(found, key=lambda r: r.start):
+        assert len(r.ids) == r.length and zlib.crc32(struct.pack(f"<{r.length}I", *r.ids)) == r.ids_crc32
+        by_document[r.doc_id] += r.ids
+    assert by_document == {r[0]: [*plain.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
+
+
+def test_long_texts_leave_a_task_in_several_batches(spark):
+    texts = spark.createDataFrame([(1, "a b"), (2, " a" * 2_200_000), (3, "a b")], "doc_id long, text string").coalesce(1)
+    found = token_pieces(texts, tokenizer_file("byte_bpe_50k.json"), 0, keep_ids=True)
+    sizes = found.groupBy("doc_id").agg(F.sum(F.size("ids")).alias("n")).collect()
+    assert {r.doc_id: r.n for r in sizes} == {1: 3, 2: 2_200_001, 3: 3}
+
+
 def test_rows_with_nulls_and_no_rows(null_docs, no_docs):
     path = tokenizer_file("byte_bpe_50k.json")
     found = pack_documents(null_docs, path).collect()

@@ -55,6 +55,12 @@ def nfkc(text: Column) -> Column:
     return _nfkc_udf()(text)
 
 
+def split_folded(normalised: Column) -> Column:
+    """Lower-cased keywords of NFKC-normalised text, split at any Unicode white space; none for a null."""
+    found = F.regexp_extract_all(F.lower(normalised), F.lit(FOLDED_KEYWORD_PATTERN), 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
+
+
 def folded_keywords(query: Column) -> Column:
     """Keywords after Unicode NFKC normalisation and lower-casing.
 
@@ -62,6 +68,4 @@ def folded_keywords(query: Column) -> Column:
     their plain forms, so ``ＡＢＣ`` and ``abc`` become one keyword, and
     any Unicode white space then separates keywords.
     """
-    folded = F.lower(nfkc(query))
-    found = F.regexp_extract_all(folded, F.lit(FOLDED_KEYWORD_PATTERN), 0)
-    return F.coalesce(found, F.array().cast("array<string>"))
+    return split_folded(nfkc(query))

@@ -15,8 +15,6 @@ FIELDS = "_fields"
 def _builder(name: str) -> Column:
     """The expression for one derived log column, built only when asked for."""
     f = F.col(FIELDS)
-    if name in ("line", "file_name", "received_at"):
-        return F.col(name)
     if name == "fields":
         return f
     if name == "n_fields":
@@ -54,13 +52,22 @@ def log_columns(lines: DataFrame, *names: str) -> DataFrame:
     click_text, url.  Fields are 1-based positions of the tab split:
     time is field 1, user 2, query 3, rank 4, click order 5, url 6.
     A field the line does not have is null.
+
+    The derived columns pass through a generator with one row per line.  Without it
+    the optimizer moves filters on them below the split, where every mention of a
+    column cleans and splits the line again.
     """
     unknown = set(names) - set(LOG_COLUMNS)
     if unknown:
         raise ValueError(f"unknown log columns: {sorted(unknown)}")
     carried = [c for c in ("line", "file_name", "received_at") if c in names]
     with_fields = lines.select("line_id", *carried, tab_fields(F.col("line")).alias(FIELDS))
-    return with_fields.select("line_id", *[_builder(n).alias(n) for n in names])
+    derived = [n for n in names if n not in carried]
+    if not derived:
+        return with_fields.select("line_id", *names)
+    row = F.explode_outer(F.array(F.struct(*[_builder(n).alias(n) for n in derived])))
+    found = with_fields.select("line_id", *carried, row.alias("_row"))
+    return found.select("line_id", *[F.col(n if n in carried else f"_row.{n}") for n in names])
 
 
 def one_per_line(df: DataFrame) -> DataFrame:

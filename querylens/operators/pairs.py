@@ -6,8 +6,8 @@ at least ``t`` lines needs both of its keywords in at least ``t`` lines
 (the a-priori rule), so pairs are only formed from keywords that are that
 frequent.  Counts of such pairs are exact.  If at least ``n`` distinct
 pair counts reach ``t``, the ``n`` highest distinct counts and all their
-ties are among them; otherwise ``t`` is lowered and the pass repeated,
-down to ``t = 1`` where every pair is formed.
+ties are among them; otherwise ``t`` is lowered and the pass repeated.
+Only when pairs of a single line belong to the answer are all pairs formed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from querylens.sources.storage import reliable_checkpoint
 START_RANK = 1000
 
 
-def _pairs_from(line_keywords: DataFrame) -> DataFrame:
-    """``first, second`` for each unordered pair of distinct keywords of a line."""
-    grouped = line_keywords.groupBy("line_id").agg(F.array_sort(F.collect_set("keyword")).alias("kw"))
+def _pairs_from(sets: DataFrame) -> DataFrame:
+    """``first, second, lines`` for each unordered pair of a sorted keyword set."""
     pairs = F.flatten(
         F.transform(
             F.col("kw"),
@@ -34,28 +33,30 @@ def _pairs_from(line_keywords: DataFrame) -> DataFrame:
             ),
         )
     )
-    return grouped.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
+    return sets.select(F.explode(pairs).alias("p"), "lines").select("p.first", "p.second", "lines")
 
 
-def top_pairs(line_keywords: DataFrame, n: int = 30) -> DataFrame:
+def top_pairs(queries: DataFrame, n: int = 30) -> DataFrame:
     """``first, second, cnt`` of the keyword pairs with the ``n`` highest distinct line counts.
 
-    ``line_keywords`` has ``line_id, keyword`` with one row per keyword
-    occurrence; repeats within a line count once.  ``first < second`` by
-    UTF-8 bytes.
+    ``queries`` has ``keywords`` (an array) and ``lines``, the number of lines
+    with these keywords.  Repeats within a line count once.  ``first < second``
+    by UTF-8 bytes.
     """
-    distinct_lk = line_keywords.select("line_id", "keyword").distinct()
-    distinct_lk = reliable_checkpoint(distinct_lk)
-    line_freq = distinct_lk.groupBy("keyword").agg(F.count(F.lit(1)).alias("lines"))
-    start = line_freq.orderBy(F.col("lines").desc()).limit(START_RANK).agg(F.min("lines")).first()[0]
+    # Numbered before they are filtered: the optimizer would split each line's query for a filter on the log otherwise.
+    sets = queries.select(F.array_sort(F.array_distinct("keywords")).alias("kw"), "lines", F.monotonically_increasing_id().alias("query"))
+    sets = reliable_checkpoint(sets.where(F.size("kw") > 1))
+    single = sets.select("query", "lines", F.explode("kw").alias("keyword"))
+    frequency = reliable_checkpoint(single.groupBy("keyword").agg(F.sum("lines").alias("of_keyword")))
+    start = frequency.orderBy(F.col("of_keyword").desc()).limit(START_RANK).agg(F.min("of_keyword")).first()[0]
     threshold = max(1, int(start or 1))
     while True:
-        frequent = line_freq.where(F.col("lines") >= threshold).select("keyword")
-        candidates = distinct_lk.join(frequent, "keyword", "left_semi")
-        counts = _pairs_from(candidates).groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt"))
-        reached = counts.where(F.col("cnt") >= threshold)
-        enough = reached.select("cnt").distinct().limit(n).count() >= n
-        if enough or threshold == 1:
-            return top_dense(reached, n, rank=None).select("first", "second", "cnt")
-        threshold = max(1, threshold // 4)
-
+        chosen = sets
+        if threshold > 1:
+            frequent = frequency.where(F.col("of_keyword") >= threshold)
+            chosen = single.join(frequent, "keyword", "left_semi").groupBy("query", "lines").agg(F.array_sort(F.collect_list("keyword")).alias("kw"))
+        counts = _pairs_from(chosen).groupBy("first", "second").agg(F.sum("lines").alias("cnt"))
+        counts = reliable_checkpoint(counts.where(F.col("cnt") >= threshold))
+        if threshold == 1 or counts.select("cnt").distinct().limit(n).count() >= n:
+            return top_dense(counts, n, rank=None, materialized=True).select("first", "second", "cnt")
+        threshold = max(2, threshold // 4) if threshold > 2 else 1

@@ -1,79 +1,79 @@
-"""Sessions: a user's lines split wherever the gap between consecutive
-lines exceeds a limit.
+"""Sessions: a user's lines split wherever the gap between consecutive lines exceeds a limit.
 
-A plain window partitioned by user would put all lines of one user in one
-task, and a robot can produce a large share of the log.  Instead each
-user's timeline is cut into fixed time buckets (15 minutes by default).
-Lines are ordered inside their (user, bucket) partition; what a bucket
-needs from the past, the previous line's time and query and the start of
-the session still open, comes from a small per-(user, bucket) summary
-ordered over the user's buckets.  No task ever holds more than one
-user-bucket of lines, and the result is exactly that of a per-user scan.
+A window over all lines of one user would put them in one task, and a robot can
+produce a large share of the log.  Instead each user's time is cut into buckets that
+are no longer than the gap, so all lines of a bucket belong to one session.  Where
+sessions begin then follows from one summary row per user and bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylens.sources.storage import reliable_checkpoint
 
+#: Longest bucket of a user's time.
+BUCKET_SECONDS = 900
 
-def sessionize(
-    df: DataFrame,
-    gap_seconds: int = 1800,
-    bucket_seconds: int = 900,
-    user: str = "user_id",
-    time: str = "event_time",
-    tiebreak: str = "line_id",
-    carry: str = "query",
-) -> DataFrame:
-    """Add ``session_start`` (timestamp of the session's first line), ``prev_time``,
-    ``prev_<carry>`` (the previous line of the same user, null for a first line)
-    and ``new_session`` to each row.
 
-    Lines are ordered by ``time`` then ``tiebreak``.  A line starts a new
-    session when it is the user's first or when the gap from the
-    previous line exceeds ``gap_seconds`` (equal times share a session).
-    """
-    gap = F.lit(gap_seconds * 1_000_000)
-    t = F.unix_micros(F.col(time))
-    rows = df.withColumn("_t", t).withColumn("_bucket", F.floor(F.unix_seconds(F.col(time)) / F.lit(bucket_seconds)))
-    in_bucket = Window.partitionBy(user, "_bucket").orderBy("_t", tiebreak)
-    rows = rows.withColumn("_prev_t_in", F.lag("_t").over(in_bucket)).withColumn(
-        "_prev_c_in", F.lag(carry).over(in_bucket)
-    )
-    # The ordered lines feed both the bucket summary and the final pass.
-    rows = reliable_checkpoint(rows)
-    internal_start = F.when(F.col("_prev_t_in").isNotNull() & ((F.col("_t") - F.col("_prev_t_in")) > gap), F.col("_t"))
+def _bucket(time: str, gap_seconds: int) -> Column:
+    """Number of the time bucket, which is never longer than the gap."""
+    return F.floor(F.unix_seconds(time) / F.lit(max(1, min(BUCKET_SECONDS, gap_seconds)))).alias("bucket")
+
+
+def _within(later: Column, earlier: Column, gap_seconds: int) -> Column:
+    """Whether two times are at most the gap apart."""
+    return F.unix_micros(later) - F.unix_micros(earlier) <= gap_seconds * 1_000_000
+
+
+def session_summary(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``user_id, session_start, session_end, lines, queries`` for each session.
 
-    stats = rows.groupBy(user, "_bucket").agg(
-        F.min("_t").alias("_first_t"),
-        F.max(F.struct(F.col("_t").alias("t"), F.col(tiebreak).alias("k"), F.col(carry).alias("c"))).alias("_last"),
-        F.max(internal_start).alias("_max_internal_start"),
+    ``lines`` has ``user_id, event_time, query``, one row per line.  ``queries`` counts
+    distinct texts.  Lines are added up per user, bucket and query before they are
+    shuffled, so neither a robot nor a repeated query is a hot key.
+    """
+    searched = lines.groupBy("user_id", _bucket("event_time", gap_seconds), "query").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    over_buckets = Window.partitionBy(user).orderBy("_bucket")
-    earlier = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_prev_last", F.lag("_last").over(over_buckets))
-    first_is_new = F.col("_prev_last").isNull() | ((F.col("_first_t") - F.col("_prev_last.t")) > gap)
-    stats = stats.withColumn(
-        "_bucket_last_start", F.coalesce(F.col("_max_internal_start"), F.when(first_is_new, F.col("_first_t")))
-    ).withColumn("_carry_start", F.last("_bucket_last_start", ignorenulls=True).over(earlier))
-    carry_cols = stats.select(
-        user, "_bucket", F.col("_prev_last.t").alias("_carry_t"), F.col("_prev_last.c").alias("_carry_c"), "_carry_start"
+    searched = reliable_checkpoint(searched)
+    buckets = searched.groupBy("user_id", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("bucket")
+    goes_on = F.coalesce(_within(F.col("first"), F.lag("last").over(in_order), gap_seconds), F.lit(False))
+    starts = buckets.withColumn("start", F.when(~goes_on, F.col("first")))
+    starts = starts.select("user_id", "bucket", F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
+    return searched.join(starts, ["user_id", "bucket"]).groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("lines"), F.countDistinct("query").alias("queries")
     )
 
-    joined = rows.join(carry_cols, [user, "_bucket"], "inner")
-    first_in_bucket = F.col("_prev_t_in").isNull()
-    prev_t = F.when(first_in_bucket, F.col("_carry_t")).otherwise(F.col("_prev_t_in"))
-    prev_c = F.when(first_in_bucket, F.col("_carry_c")).otherwise(F.col("_prev_c_in"))
-    joined = joined.withColumn("_prev_t", prev_t).withColumn(f"prev_{carry}", prev_c)
-    new = F.col("_prev_t").isNull() | ((F.col("_t") - F.col("_prev_t")) > gap)
-    joined = joined.withColumn("new_session", new)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start_us = F.coalesce(F.max(F.when(F.col("new_session"), F.col("_t"))).over(upto), F.col("_carry_start"))
-    return (
-        joined.withColumn("session_start", F.timestamp_micros(start_us))
-        .withColumn("prev_time", F.timestamp_micros(F.col("_prev_t")))
-        .drop("_t", "_bucket", "_prev_t_in", "_prev_c_in", "_carry_t", "_carry_c", "_carry_start", "_prev_t")
+
+def session_steps(deliveries: DataFrame, value: str, gap_seconds: int = 1800) -> DataFrame:
+    """``src, dst``: the ``value`` of every two consecutive lines of a session, where they differ.
+
+    ``deliveries`` has ``line_id, user_id, event_time`` and ``value``; equal rows are
+    copies of one line.  Lines are ordered by time, then ``line_id``.  One shuffle by
+    user and bucket both drops the copies and orders the lines.  Steps from one bucket
+    to the next come from the first and last line of each.
+    """
+    rows = deliveries.select("line_id", "user_id", _bucket("event_time", gap_seconds), "event_time", F.col(value).alias("dst"))
+    rows = rows.repartition("user_id", "bucket").distinct()
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time", "line_id")
+    rows = rows.select(
+        "user_id",
+        "bucket",
+        "event_time",
+        F.lag("dst").over(in_bucket).alias("src"),
+        "dst",
+        F.lag("line_id").over(in_bucket).isNull().alias("opens"),
+        F.lead("line_id").over(in_bucket).isNull().alias("closes"),
+    )
+    rows = reliable_checkpoint(rows.where(F.col("opens") | F.col("closes") | (F.col("src") != F.col("dst"))))
+    ends = F.struct("event_time", "dst")
+    edges = rows.where(F.col("opens") | F.col("closes")).groupBy("user_id", "bucket").agg(
+        F.max(F.when(F.col("opens"), ends)).alias("first"), F.max(F.when(F.col("closes"), ends)).alias("last")
     )
+    edges = edges.withColumn("before", F.lag("last").over(Window.partitionBy("user_id").orderBy("bucket")))
+    edges = edges.where(_within(F.col("first.event_time"), F.col("before.event_time"), gap_seconds))
+    steps = rows.select("src", "dst").union(edges.select("before.dst", "first.dst"))
+    return steps.where(F.col("src") != F.col("dst"))

@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querylens.functions.keywords import folded_keywords, keywords
+from querylens.functions.keywords import folded_keywords, keywords, split_folded
 from querylens.functions.numbers import positive_int
 from querylens.functions.percent import percent_text, share
 from querylens.functions.times import epoch_date, hour_start, lag_seconds
 from querylens.functions.urls import host_of, norm_url
 from querylens.operators.counting import count_by, keyword_occurrences, with_total
-from querylens.operators.lines import is_wellformed
+from querylens.operators.lines import is_wellformed, log_columns, one_per_line
 from querylens.operators.pairs import top_pairs
 from querylens.operators.ranking import materialize, top_dense
-from querylens.operators.sessions import sessionize
-from querylens.plans.core import KEYWORD_TOP_N, URL_TOP_N, parsed_lines
+from querylens.operators.sessions import session_steps, session_summary
+from querylens.plans.core import KEYWORD_TOP_N, URL_TOP_N, parsed_lines, search_log
 from querylens.plans.log_sql import PARSED_LOG_CTES
 
 def _wellformed() -> F.Column:
@@ -335,8 +335,12 @@ SELECT keyword, cnt FROM (SELECT *, dense_rank() OVER (ORDER BY cnt DESC) AS r F
 
 
 def keyword_pair_counts(spark: SparkSession, folder: str, n: int = KEYWORD_TOP_N) -> DataFrame:
-    """Keyword pairs found together in the most lines (each pair once per line), ties kept."""
-    return top_pairs(keyword_occurrences(parsed_lines(spark, folder, "query")), n)
+    """Keyword pairs found together in the most lines (each pair once per line), ties kept.
+
+    Equal queries are counted first and split once.
+    """
+    queries = count_by(parsed_lines(spark, folder, "query"), "query", name="lines")
+    return top_pairs(queries.select(keywords(F.col("query")).alias("keywords"), "lines"), n)
 
 
 KEYWORD_PAIR_COUNTS_SQL = PARSED_LOG_CTES + """,
@@ -414,28 +418,34 @@ SELECT event_date, keyword, cnt, prev, ratio FROM (
 
 
 def hot_keywords_case_folded(spark: SparkSession, folder: str, n: int = KEYWORD_TOP_N) -> DataFrame:
-    """Hot keywords after NFKC normalisation and lower-casing, ties kept."""
+    """Hot keywords after NFKC normalisation and lower-casing, ties kept.
+
+    Equal queries are counted first.  Normalising runs in Python and changes nothing in
+    ASCII text, so only distinct queries with other characters go through it.
+    """
     lines = parsed_lines(spark, folder, "query").where(F.col("query").isNotNull())
-    occ = lines.select(F.explode(folded_keywords(F.col("query"))).alias("keyword"))
-    return top_dense(count_by(occ, "keyword"), n, rank=None).select("keyword", "cnt")
+    queries = materialize(count_by(lines, "query", name="lines"))
+    ascii_only = F.octet_length("query") == F.length("query")
+    plain = queries.where(ascii_only).select(F.explode(split_folded(F.col("query"))).alias("keyword"), "lines")
+    other = queries.where(~ascii_only).select(F.explode(folded_keywords(F.col("query"))).alias("keyword"), "lines")
+    counts = plain.union(other).groupBy("keyword").agg(F.sum("lines").alias("cnt"))
+    return top_dense(counts, n, rank=None).select("keyword", "cnt")
 
 
 # ---------------------------------------------------------------- sessions
 
 
 def _session_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _timed(spark, folder, "n_fields", "user_id", "query")
-    return lines.where((F.col("n_fields") >= 3) & (F.col("user_id") != ""))
+    """Deliveries of lines with a time, a user and a query; redelivered copies are equal rows."""
+    rows = log_columns(search_log(spark, folder), "event_time", "n_fields", "user_id", "query")
+    kept = F.col("event_time").isNotNull() & (F.col("n_fields") >= 3) & (F.col("user_id") != "")
+    return rows.where(kept).select("line_id", "event_time", "user_id", "query")
 
 
 def user_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's searches split into sessions at gaps of more than ``gap_minutes``."""
-    sessions = sessionize(_session_lines(spark, folder), gap_seconds=gap_minutes * 60)
-    return sessions.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("query").alias("queries"),
-    ).select("user_id", "session_start", "session_end", "lines", "queries")
+    sessions = session_summary(one_per_line(_session_lines(spark, folder)), gap_seconds=gap_minutes * 60)
+    return sessions.select("user_id", "session_start", "session_end", "lines", "queries")
 
 
 SESSION_CTES = PARSED_LOG_CTES + """,
@@ -456,13 +466,8 @@ FROM s GROUP BY user_id, sno"""
 
 def query_refinements(spark: SparkSession, folder: str, gap_minutes: int = 30, n: int = KEYWORD_TOP_N) -> DataFrame:
     """Most frequent changes from one query to the next within a session, ties kept."""
-    sessions = sessionize(_session_lines(spark, folder), gap_seconds=gap_minutes * 60)
-    changes = sessions.where(
-        ~F.col("new_session")
-        & (F.col("prev_query") != "")
-        & (F.col("query") != "")
-        & (F.col("prev_query") != F.col("query"))
-    ).select(F.col("prev_query").alias("from_query"), F.col("query").alias("to_query"))
+    steps = session_steps(_session_lines(spark, folder), "query", gap_seconds=gap_minutes * 60)
+    changes = steps.where((F.col("src") != "") & (F.col("dst") != "")).select(F.col("src").alias("from_query"), F.col("dst").alias("to_query"))
     return top_dense(count_by(changes, "from_query", "to_query"), n, rank=None).select("from_query", "to_query", "cnt")
 
 

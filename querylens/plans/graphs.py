@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from querylens.operators.counting import count_by
 from querylens.operators.graph import bipartite_components, pagerank
-from querylens.operators.lines import is_wellformed
-from querylens.operators.sessions import sessionize
-from querylens.plans.core import parsed_lines
+from querylens.operators.lines import is_wellformed, log_columns
+from querylens.operators.sessions import session_steps
+from querylens.plans.core import parsed_lines, search_log
 
 
 def query_url_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,17 +26,13 @@ def query_url_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def navigation_edges(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """``src, dst, weight``: how often a user visited ``dst`` right after ``src`` within a session."""
-    lines = parsed_lines(spark, folder, "event_time", "n_fields", "user_id", "url")
-    visits = lines.where(
+    rows = log_columns(search_log(spark, folder), "event_time", "n_fields", "user_id", "url")
+    visits = rows.where(
         F.col("event_time").isNotNull()
         & (F.col("user_id") != "")
         & is_wellformed(F.col("n_fields"), F.col("url"))
     )
-    moves = sessionize(visits, gap_seconds=gap_minutes * 60, carry="url").where(
-        ~F.col("new_session") & (F.col("prev_url") != F.col("url"))
-    )
-    steps = moves.select(F.col("prev_url").alias("src"), F.col("url").alias("dst"))
-    return count_by(steps, "src", "dst", name="weight")
+    return count_by(session_steps(visits, "url", gap_seconds=gap_minutes * 60), "src", "dst", name="weight")
 
 
 def url_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:

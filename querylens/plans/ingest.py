@@ -19,7 +19,7 @@ from querylens.sources.record_table import (
     overwrite_partition,
     read_records,
 )
-from querylens.sources.storage import scratch_path
+from querylens.sources.storage import reliable_checkpoint, scratch_path
 
 CHECKED_CTE = """,
 checked AS (
@@ -42,8 +42,15 @@ FROM checked WHERE reason IS NULL"""
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with the record columns' inputs and the first failing ``reason``."""
-    return with_reason(one_per_line(log_columns(lines, *RECORD_INPUT)))
+    """One row per line with the record columns' inputs and the first failing ``reason``.
+
+    Lines are checked where they are read.  The shuffle that drops copies then carries
+    the fields of good lines and the text of bad ones, never both.
+    """
+    checked = with_reason(log_columns(lines, *RECORD_INPUT))
+    good = F.col("reason").isNull()
+    fields = [F.when(good, F.col(c)).alias(c) for c in ("event_time", "user_id", "query", "rank_text", "click_text", "url")]
+    return one_per_line(checked.select("line_id", "file_name", "reason", F.when(~good, F.col("line")).alias("line"), *fields))
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +105,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
     """Append the good records of ``lines`` to the record table and the rest to the quarantine.
 
     Both tables are keyed by ``line_id``; rows already present are left
-    alone, so ingesting the same lines again adds nothing.  The records
-    and the quarantine are written by two jobs over the same checked lines.
+    alone, so ingesting the same lines again adds nothing.  The log is read
+    and checked once; both tables are filled from the stored outcome.
     """
-    checked = checked_lines(lines)
+    checked = reliable_checkpoint(checked_lines(lines))
     added = append_new_rows(spark, typed_records(checked), table, RECORD_SCHEMA, "event_date")
     set_aside = append_new_rows(spark, quarantined(checked), quarantine, QUARANTINE_SCHEMA, QUARANTINE_PARTITION)
     return {"records": added, "quarantined": set_aside}

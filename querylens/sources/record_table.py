@@ -30,12 +30,15 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: str
     """Append the rows whose ``line_id`` the table at ``path`` lacks; return how many were added.
 
     Existing rows are never rewritten or removed.  The table is
-    partitioned, so a batch with nothing new adds no data file.
+    partitioned, so a batch with nothing new adds no data file.  Rows are
+    gathered by partition before they are written, which avoids a small file
+    from every task in every partition; adaptive execution splits large ones.
     """
     if path_exists(spark, path):
         existing = spark.read.schema(schema).parquet(path).select("line_id")
         rows = rows.join(existing, "line_id", "left_anti")
     written = Observation("appended_rows")
+    rows = rows.hint("rebalance", partition_by)
     rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(partition_by).parquet(path)
     return int(written.get["rows"])
 

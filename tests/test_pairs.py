@@ -22,8 +22,9 @@ def test_threshold_is_lowered_until_the_answer_is_exact(spark, monkeypatch):
     rng = random.Random(7)
     vocab = [f"w{i}" for i in range(40)] + ["Z", "a", "天"]
     lines = [[rng.choice(vocab) for _ in range(rng.randint(0, 9))] for _ in range(400)]
-    rows = [(i, w) for i, words in enumerate(lines) for w in words]
-    df = spark.createDataFrame(rows, "line_id bigint, keyword string")
+    lines += [["a", "Z", "a"]] * 50
+    rows = [(list(words), n) for words, n in Counter(map(tuple, lines)).items()]
+    df = spark.createDataFrame(rows, "keywords array<string>, lines bigint")
     monkeypatch.setattr(pairs, "START_RANK", 1)
     for n in (1, 5, 30):
         got = {tuple(r) for r in pairs.top_pairs(df, n).collect()}

@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 from conftest import data_folder
+from pyspark.sql import functions as F
 
+from querylens.operators import anonymity
 from querylens.operators.anonymity import shared_by_many
 from querylens.plans import ingest, release
 
@@ -57,3 +59,12 @@ def test_given_secret_gives_the_same_tokens(spark, scratch):
         tokens.append({r.user_token for r in spark.read.parquet(f"{scratch}/{name}").collect()})
     assert tokens[0] == tokens[1] and len(set.union(*tokens)) == 36
     assert release.release_records(records, f"{scratch}/e", 7) == 12
+
+
+def test_values_with_the_same_number_are_told_apart(spark, monkeypatch):
+    code = anonymity._code
+    # Made up: the first numbering gives all values of one length the same number.
+    monkeypatch.setattr(anonymity, "_code", lambda column, seed: F.length(column).cast("bigint") if column != "user_id" and not seed else code(column, seed))
+    rows = [(f"u{i}", f"q{i % 4}", f"v{i % 2}") for i in range(8)] + [("u8", "q0", "v0")]
+    table = spark.createDataFrame(rows, "user_id string, query string, url string")
+    assert sorted(map(tuple, shared_by_many(table, ("query", "url"), 3).collect())) == sorted(largest_part(rows, 3)) == [("u0", "q0", "v0"), ("u4", "q0", "v0"), ("u8", "q0", "v0")]

@@ -1,7 +1,7 @@
 """Connected components of a graph that no single machine holds.
 
-Every round first runs union-find over the links that each task holds, which
-leaves one link per node, and then joins the tasks' findings by two star steps:
+Every round first runs union-find over runs of the links that each task holds, which
+leaves one link per node and run, and then joins the tasks' findings by two star steps:
 each node links its neighbours to the smallest of them.  The number of rounds
 grows with the logarithm of the number of nodes, not with the longest chain.
 Only two numbers about each round reach Spark's driver.
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from querylens.sources.storage import reliable_checkpoint
 
+#: Nodes that a task's union-find holds at once; it hands on what it has found and starts afresh beyond that.
+NODES_AT_ONCE = 100_000
+
 
 def _find(parents: dict, node):
     root = node
@@ -25,31 +28,36 @@ def _find(parents: dict, node):
     return root
 
 
-def union_find(links) -> dict:
-    """The smallest node of each node's component, for an iterable of pairs of nodes."""
-    parents: dict = {}
+def _unite(parents: dict, links) -> None:
+    """Add pairs of nodes to a forest in which the smallest node of each component is its root."""
     for a, b in links:
         parents.setdefault(a, a)
         parents.setdefault(b, b)
         a, b = _find(parents, a), _find(parents, b)
         if a != b:
             parents[max(a, b)] = min(a, b)
-    return {node: _find(parents, node) for node in parents}
 
 
 def _contract(batches):
-    """Replace a task's links by one link from each node to the smallest one that it reaches."""
-    schema = None
-
-    def links():
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
-    found = [(node, root) for node, root in union_find(links()).items() if node != root]
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+    """Replace a task's links by one link from each node to the smallest one that it reaches.
+
+    A large task does so for one run of links after another, so its memory doesn't grow
+    with the links; the star steps join what the runs have found, as they do for tasks.
+    """
+    parents, schema = {}, None
+
+    def forest():
+        found = [(node, root) for node in parents if (root := _find(parents, node)) != node]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+
+    for batch in batches:
+        schema = batch.schema
+        _unite(parents, zip(*(column.to_pylist() for column in batch.columns)))
+        if len(parents) > NODES_AT_ONCE:
+            yield from forest()
+            parents.clear()
+    yield from forest()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

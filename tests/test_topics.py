@@ -56,3 +56,9 @@ def test_similar_made_up_queries_cluster(spark):
     for q, b in buckets.collect():
         shared.setdefault(b, set()).add(q)
     assert not any("p q r" in s and len(s) > 1 for s in shared.values())
+
+
+def test_signatures_move_no_minima(spark):
+    found = topics.signatures(topics._occurring_features(spark, data_folder("sf0.001")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # repeated pairs, then queries; both carry texts alone

@@ -41,16 +41,21 @@ SELECT line_id, event_time, user_id, query, TRY_CAST(rank_text AS INTEGER) AS re
 FROM checked WHERE reason IS NULL"""
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with the record columns' inputs and the first failing ``reason``.
+def checked_deliveries(lines: DataFrame) -> DataFrame:
+    """Each delivery with the record columns' inputs and the first failing ``reason``.
 
-    Lines are checked where they are read.  The shuffle that drops copies then carries
-    the fields of good lines and the text of bad ones, never both.
+    Lines are checked where they are read.  What follows carries the fields of good lines
+    and the text of bad ones, never both.
     """
     checked = with_reason(log_columns(lines, *RECORD_INPUT))
     good = F.col("reason").isNull()
     fields = [F.when(good, F.col(c)).alias(c) for c in ("event_time", "user_id", "query", "rank_text", "click_text", "url")]
-    return one_per_line(checked.select("line_id", "file_name", "reason", F.when(~good, F.col("line")).alias("line"), *fields))
+    return checked.select("line_id", "file_name", "reason", F.when(~good, F.col("line")).alias("line"), *fields)
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """``checked_deliveries`` with one row per line."""
+    return one_per_line(checked_deliveries(lines))
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +111,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine:
 
     Both tables are keyed by ``line_id``; rows already present are left
     alone, so ingesting the same lines again adds nothing.  The log is read
-    and checked once; both tables are filled from the stored outcome.
+    and checked once; both tables are filled from the stored outcome, and copies
+    are dropped on the way there.
     """
-    checked = reliable_checkpoint(checked_lines(lines))
+    checked = reliable_checkpoint(checked_deliveries(lines))
     added = append_new_rows(spark, typed_records(checked), table, RECORD_SCHEMA, "event_date")
     set_aside = append_new_rows(spark, quarantined(checked), quarantine, QUARANTINE_SCHEMA, QUARANTINE_PARTITION)
     return {"records": added, "quarantined": set_aside}

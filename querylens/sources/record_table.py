@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from querylens.operators.records import RECORD_COLUMNS
-from querylens.sources.storage import path_exists
+from querylens.sources.storage import path_exists, reliable_checkpoint
 
 RECORD_SCHEMA = (
     "line_id bigint, event_time timestamp, user_id string, query string, result_rank int, "
@@ -29,16 +29,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, schema: str, partition_by: str) -> int:
     """Append the rows whose ``line_id`` the table at ``path`` lacks; return how many were added.
 
-    Existing rows are never rewritten or removed.  The table is
-    partitioned, so a batch with nothing new adds no data file.  Rows are
-    gathered by partition before they are written, which avoids a small file
-    from every task in every partition; adaptive execution splits large ones.
+    ``rows`` should be a stored table, as it is read more than once; equal rows are
+    copies, of which one is added.  Existing rows are never rewritten or removed.  The
+    table is partitioned, so a batch with nothing new adds no data file.
+
+    Rows move once: ordered by partition and ``line_id``, copies meet and each task
+    writes to few partitions.  Which lines the table already has is found out on their
+    ids alone, and stored, so that few such lines don't make the others move again.
     """
     if path_exists(spark, path):
         existing = spark.read.schema(schema).parquet(path).select("line_id")
-        rows = rows.join(existing, "line_id", "left_anti")
+        known = reliable_checkpoint(existing.join(rows.select("line_id"), "line_id", "left_semi"))
+        rows = rows.join(known, "line_id", "left_anti")
     written = Observation("appended_rows")
-    rows = rows.hint("rebalance", partition_by)
+    rows = rows.repartitionByRange(partition_by, "line_id").distinct()
     rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(partition_by).parquet(path)
     return int(written.get["rows"])
 

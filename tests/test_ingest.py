@@ -7,6 +7,7 @@ from conftest import data_folder
 from oracle import assert_same_rows
 
 from querylens.plans import ingest
+from querylens.sources import record_table
 from querylens.sources.record_table import partition_files, read_records
 from querylens.sources.storage import scratch_path
 
@@ -50,3 +51,13 @@ def test_batches_in_any_order_give_the_same_table(spark):
             ingest.append_log_batch(spark, folder, day, table, quarantine)
         tables.append(sorted(tuple(r) for r in read_records(spark, table).collect()))
     assert tables[0] == tables[1]
+
+
+def test_known_lines_are_found_on_their_ids(spark, scratch, monkeypatch):
+    stored, keep = [], record_table.reliable_checkpoint
+    monkeypatch.setattr(record_table, "reliable_checkpoint", lambda df: stored.append(df.columns) or keep(df))
+    rows = spark.range(20).selectExpr("id AS line_id", "'f' AS file_name", "'x' AS line", "concat('r', id % 2) AS reason")
+    add = lambda some: record_table.append_new_rows(spark, some, f"{scratch}/t", record_table.QUARANTINE_SCHEMA, "reason")
+    assert add(rows.where("line_id < 8").union(rows.where("line_id < 3"))) == 8  # three copies
+    assert add(rows) == 12 and add(rows) == 0
+    assert stored == [["line_id"]] * 2

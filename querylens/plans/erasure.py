@@ -56,7 +56,7 @@ def erase_users(spark: SparkSession, users: Iterable[str], records: str, quarant
     """
     if path_exists(spark, output):
         raise FileExistsError(f"output folder already exists: {output}")
-    ids = spark.createDataFrame([(u,) for u in users], "user_id string").distinct()
+    ids = F.broadcast(spark.createDataFrame([(u,) for u in set(users)], "user_id string"))  # the caller's list, so the tables stay in place
     good = spark.read.schema(RECORD_SCHEMA).parquet(records)
     bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).withColumn("user_id", field(tab_fields(F.col("line")), 2))
     staged = staging_path(output)

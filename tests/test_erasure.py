@@ -6,9 +6,11 @@ import os
 import shutil
 
 import pytest
+from conftest import data_folder
 
 from querylens.plans import erasure
 from querylens.plans.ingest import ingest_lines
+from querylens.sources.log_table import log_lines, table_path
 from querylens.sources.record_table import partition_files, read_records
 
 # Made-up log lines: (day of December, user); a null day makes a line for the quarantine.
@@ -73,3 +75,12 @@ def test_most_active_user(spark, tables):
     assert erasure.most_active_user(records) == ["ann"]
     assert erasure.most_active_user(records.where("user_id <> 'ann'")) == ["bob"]
     assert erasure.most_active_user(records.where("false")) == []
+
+
+def test_finding_lines_of_users_leaves_the_tables_in_place(spark, scratch, monkeypatch):
+    plans, stored = [], erasure.materialize
+    monkeypatch.setattr(erasure, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    paths = f"{scratch}/records", f"{scratch}/quarantine"
+    ingest_lines(spark, log_lines(spark, table_path(data_folder("sf0.001"), "search_log")), *paths)
+    erasure.erase_users(spark, ["nobody"], *paths, f"{scratch}/out")
+    assert len(plans) == 2 and not any("hashpartitioning(user_id" in p for p in plans)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querylens.functions.keywords import keywords
 from querylens.functions.urls import host_of
 from querylens.operators.counting import count_by
-from querylens.operators.ranking import top_dense
+from querylens.operators.ranking import materialize, top_dense
 from querylens.plans.core import parsed_lines
 from querylens.plans.log_sql import PARSED_LOG_CTES
 
@@ -18,12 +18,19 @@ from querylens.plans.log_sql import PARSED_LOG_CTES
 def site_traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and distinct visitors per day and website, with subtotals where either is null.
 
-    Lines are first counted per day, website and user, so each of the four levels adds up
-    a much smaller table.
+    Lines are first counted per day, website and user.  Each of the four levels adds up that
+    stored table on its own, so no task holds the users of more than one level.
     """
     lines = parsed_lines(spark, folder, "event_date", "user_id", "url").where("event_date IS NOT NULL AND url != ''")
-    visits = count_by(lines.select("event_date", host_of(F.col("url")).alias("host"), F.nullif("user_id", F.lit("")).alias("user")), "event_date", "host", "user")
-    return visits.cube("event_date", "host").agg(F.sum("cnt").alias("visits"), F.count_distinct("user").alias("users"))
+    visits = materialize(count_by(lines.select("event_date", host_of(F.col("url")).alias("host"), F.nullif("user_id", F.lit("")).alias("user")), "event_date", "host", "user"))
+
+    def level(*by: str) -> DataFrame:
+        per_user = visits if len(by) == 2 else visits.groupBy(*by, "user").agg(F.sum("cnt").alias("cnt"))
+        sums = per_user.groupBy(*by).agg(F.sum("cnt").alias("visits"), F.count("user").alias("users"))
+        keys = [F.col(c) if c in by else F.lit(None).cast(visits.schema[c].dataType).alias(c) for c in ("event_date", "host")]
+        return sums.where("visits > 0").select(*keys, "visits", "users")  # an empty log has no total either
+
+    return level("event_date", "host").union(level("event_date")).union(level("host")).union(level())
 
 
 SITE_TRAFFIC_ROLLUP_SQL = PARSED_LOG_CTES + """,

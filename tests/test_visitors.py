@@ -26,3 +26,8 @@ def test_clicks_outside_the_page_are_none(spark, scratch):
     rows = [("a  b", ["u"], [2]), ("a b", ["u", "v"], [0, -1]), ("a b", ["u", "v"], [5, 2]), ("a b", [], [1]), ("a b", ["u"], []), ("a b", ["u"], None), ("a b", None, [1]), (" ", ["u"], []), (None, ["u"], []), ("c", ["u"], [1]), ("d", ["u"], [None])]
     spark.createDataFrame(rows, "query string, urls array<string>, clicks array<int>").write.parquet(f"{scratch}/result_pages.parquet")
     assert sorted(tuple(r) for r in visitors.abandoned_queries(spark, scratch).collect()) == [("a b", 5, 4, 1, 0.8), ("d", 1, 1, 1 - 1, 1.0)]
+
+
+def test_levels_of_traffic_are_added_up_apart(spark):
+    plan = visitors.site_traffic_rollup(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # which would hold the users of all levels in one task

@@ -16,14 +16,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from querylens.llm.words import passes, text_bytes
 
 #: Bytes of text whose distinct parts are encoded together.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 #: Encoded parts that a worker remembers; it starts afresh beyond that.
 REMEMBERED = 600_000
+#: Parts that are encoded as one text.
+TOGETHER = 1_000
 
+_SPACES = tuple(" \t\n\v\f\r")
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VISIBLE = np.zeros(256, bool)
@@ -41,6 +45,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        words = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
+        self.token_bytes[list(words.values())] = list(map(len, words))  # one character of a token stands for one byte
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """Encode each part on its own."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _encode_together(self, parts: list[str]) -> list[bytes]:
+        """Encode parts that could follow one another in a text as one text, and tell their ids apart by their bytes."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.r_[0, np.cumsum(self.token_bytes[ids])]
+        bounds = np.r_[0, np.cumsum(pc.binary_length(pa.array(parts, pa.string())).to_numpy())]
+        at = np.searchsorted(ends, bounds)
+        if at[-1] != len(ids) or (ends[at] != bounds).any():  # a tokenizer that changes texts first
+            return self._encode(parts)
+        data, at = ids.tobytes(), (4 * at).tolist()
+        return [data[a:b] for a, b in zip(at, at[1:])]
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         """Ids of each part as little-endian 32-bit integers."""
@@ -49,10 +71,14 @@ class Encoder:
         if len(known) + len(new) > REMEMBERED:
             known = self.known = {}
             new = parts
-        for i in range(0, len(new), 20_000):
-            group = new[i : i + 20_000]
-            found = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(group, found))
+        joint = [p for p in new if p[:1] in _SPACES and ("!" <= p[-1:] <= "~" or "\u00c0" <= p[-1:] <= "\u00ff")]
+        for i in range(0, len(joint), TOGETHER):
+            group = joint[i : i + TOGETHER]
+            known.update(zip(group, self._encode_together(group)))
+        alone = [p for p in new if p not in known]
+        for i in range(0, len(alone), 20_000):
+            group = alone[i : i + 20_000]
+            known.update(zip(group, self._encode(group)))
         return [known[p] for p in parts]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:

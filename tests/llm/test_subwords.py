@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -34,3 +36,23 @@ def test_parts_have_the_ids_of_the_whole(monkeypatch, changes_texts):
     assert list(subwords.encode_texts(pa.array(TEXTS), "")) == whole
     if not changes_texts:
         assert coder.tokenizer.texts < len(coder.known) / 2  # most parts are encoded together
+
+
+def test_runs_go_straight_to_the_model(monkeypatch):
+    coder = subwords.Encoder(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["The élan, of 12 words:\nagain (words)", "words, words. 12words"]
+    whole = coder._encode(texts)
+    coder.tokenizer = Counting(coder.tokenizer)
+    monkeypatch.setattr(subwords, "encoder", lambda path: coder)
+    assert list(subwords.encode_texts(pa.array(texts), "")) == whole
+    assert coder.tokenizer.texts == 0
+    assert " words" in coder.known and " words," not in coder.known  # punctuation makes no new words
+
+
+def test_cuts_never_part_a_match():
+    """Made-up texts of characters that the pattern treats differently, in random order."""
+    pieces = [*"abstvremldST'' \n\t\r01,.-!é×÷É查́²ª\0\x1c\x85\xa0٠_", "<|endoftext|>", "'ll", "'s", "\n\n", "  "]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(20_000)]
+    path = tokenizer_file("byte_bpe_50k.json")
+    assert list(subwords.encode_texts(pa.array(texts), path)) == subwords.encoder(path)._encode(texts)
